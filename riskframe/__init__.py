@@ -9,3 +9,11 @@ structures) ever reach the Spark driver.
 """
 
 __all__ = ["config"]
+
+# Functions that run inside Spark tasks (NumPy kernels in mapInArrow) are
+# shipped by value, so executors need no installed copy of this package.
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
