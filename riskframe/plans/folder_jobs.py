@@ -303,3 +303,22 @@ def bureau_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "bureau_quarantine")
     _, bad = quality.split_quarantine(_table(spark, folder, "bureau"), _app_keys(spark, folder), f"{base}/clean", f"{base}/quarantine")
     return spark.read.parquet(bad)
+
+
+# ---------------------------------------------------------------- CSV
+
+def bureau_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bureau as a headed CSV folder (twice, the second replacing the first) and read it back typed."""
+    from riskframe.sources import csv
+
+    bureau = _table(spark, folder, "bureau")
+    path = scratch_path(spark, "bureau_csv")
+    csv.write_csv(bureau, path)
+    csv.write_csv(bureau, path)
+    return csv.read_csv(spark, path, bureau.schema)
+
+
+def dataset_load_check(spark: SparkSession, folder: str) -> DataFrame:
+    from riskframe.sources.tables import dataset_load_check as check
+
+    return check(spark, folder, "train")
