@@ -9,10 +9,10 @@ SELECT SK_ID_CURR,
        max(CASE WHEN isnan(AMT_CREDIT_SUM_DEBT) THEN NULL ELSE AMT_CREDIT_SUM_DEBT END) AS BUREAU_AMT_CREDIT_SUM_DEBT_MAX,
        coalesce(sum(CASE WHEN isnan(AMT_CREDIT_SUM_DEBT) THEN NULL ELSE AMT_CREDIT_SUM_DEBT END), 0) AS BUREAU_AMT_CREDIT_SUM_DEBT_SUM,
        coalesce(sum(CASE WHEN isnan(AMT_CREDIT_SUM) THEN NULL ELSE AMT_CREDIT_SUM END), 0) AS BUREAU_AMT_CREDIT_SUM_SUM,
-       CASE WHEN count(CREDIT_ACTIVE) > 0 THEN CAST(count_if(CREDIT_ACTIVE = 'Active') AS BIGINT) END AS BUREAU_ACTIVE_CNT,
-       CASE WHEN count(CREDIT_ACTIVE) > 0 THEN CAST(count_if(CREDIT_ACTIVE = 'Bad debt') AS BIGINT) END AS BUREAU_BAD_DEBT_CNT,
-       CASE WHEN count(CREDIT_ACTIVE) > 0 THEN CAST(count_if(CREDIT_ACTIVE = 'Closed') AS BIGINT) END AS BUREAU_CLOSED_CNT,
-       CASE WHEN count(CREDIT_ACTIVE) > 0 THEN CAST(count_if(CREDIT_ACTIVE = 'Sold') AS BIGINT) END AS BUREAU_SOLD_CNT
+       CASE WHEN count(CREDIT_ACTIVE) > 0 THEN CAST(sum(CASE WHEN CREDIT_ACTIVE = 'Active' THEN 1 ELSE 0 END) AS BIGINT) END AS BUREAU_ACTIVE_CNT,
+       CASE WHEN count(CREDIT_ACTIVE) > 0 THEN CAST(sum(CASE WHEN CREDIT_ACTIVE = 'Bad debt' THEN 1 ELSE 0 END) AS BIGINT) END AS BUREAU_BAD_DEBT_CNT,
+       CASE WHEN count(CREDIT_ACTIVE) > 0 THEN CAST(sum(CASE WHEN CREDIT_ACTIVE = 'Closed' THEN 1 ELSE 0 END) AS BIGINT) END AS BUREAU_CLOSED_CNT,
+       CASE WHEN count(CREDIT_ACTIVE) > 0 THEN CAST(sum(CASE WHEN CREDIT_ACTIVE = 'Sold' THEN 1 ELSE 0 END) AS BIGINT) END AS BUREAU_SOLD_CNT
 FROM bureau
 WHERE SK_ID_CURR IS NOT NULL
 GROUP BY SK_ID_CURR

@@ -1,9 +1,9 @@
 """Headed CSV folders: lossless write, read back by header name with declared types, validated ingest.
 
-Writing quotes every value and keeps white space, so text with commas, quotes,
-leading or trailing spaces and non-ASCII letters survives; NULL is written as
-an unquoted empty field and the empty string as a quoted one, so the two stay
-apart.  Reading takes every field as text, binds columns by their header name
+Writing keeps white space and quotes any value that needs it, so text with
+commas, quotes, line breaks, leading or trailing spaces and non-ASCII letters
+survives; NULL is written as an unquoted empty field and the empty string as a
+quoted one (""), so the two stay apart.  Reading takes every field as text, binds columns by their header name
 (never by position) and casts to the declared type.  Quoted fields may span
 lines, so files are read whole; parallelism comes from the number of part files.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -30,7 +29,9 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field is NULL; a quoted empty field ("") is the empty string.
+    # The null marker is a control character that real text does not hold.
+    "nullValue": "\u0001",
     "emptyValue": "",
     "inferSchema": "false",
     "encoding": "UTF-8",
