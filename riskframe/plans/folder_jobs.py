@@ -272,7 +272,7 @@ def ext_source_log_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     apps = _table(spark, folder, "application_train").select(config.KEY, config.LABEL)
-    return split.stratified_split(apps)
+    return split.stratified_split(apps).select(config.KEY, config.LABEL, "is_valid")
 
 
 # ---------------------------------------------------------------- history quality

@@ -197,3 +197,36 @@ def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
     train = split.where(~F.col("is_valid")).drop("is_valid")
     enc = fit_target_encoding(train, config.CATEGORICALS)
     return enc.transform(train.select(config.KEY, config.LABEL, *config.CATEGORICALS), out_of_fold=True)
+
+
+def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The exploratory study in one table of (section, item, value): profiles, selection, fits, importance, attributions, submission.
+
+    Each section is a small summary of a distributed job; the submission CSV is
+    written as a side effect, as in the study.
+    """
+    from riskframe.operators import profile, selection
+
+    apps = spark.read.parquet(f"{folder.rstrip('/')}/application_train.parquet")
+    bureau = spark.read.parquet(f"{folder.rstrip('/')}/bureau.parquet")
+    parts = [
+        profile.missing_profile(apps).where("rank <= 10").select(F.lit("application_missing_pct").alias("section"), F.col("column_name").alias("item"), F.col("na_pct").alias("value")),
+        profile.missing_profile(bureau).where("rank <= 10").select(F.lit("bureau_missing_pct").alias("section"), F.col("column_name").alias("item"), F.col("na_pct").alias("value")),
+        selection.selection_report(apps)
+        .groupBy(F.coalesce("drop_reason", F.lit("kept")).alias("item"))
+        .agg(F.count(F.lit(1)).cast("double").alias("value"))
+        .select(F.lit("selection_columns").alias("section"), "item", "value"),
+        compare_feature_sets(spark, folder).select(F.lit("valid_auc").alias("section"), F.col("name").alias("item"), F.col("valid_auc").alias("value")),
+        feature_importance(spark, folder).where("rank <= 10").select(F.lit("importance").alias("section"), F.col("feature").alias("item"), F.col("importance").alias("value")),
+        shap_summary(spark, folder).where("rank <= 10").select(F.lit("mean_abs_attribution").alias("section"), F.col("feature").alias("item"), F.col("mean_abs").alias("value")),
+        score_applications_job(spark, folder)
+        .agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg("TARGET").alias("mean"))
+        .select(F.lit("submission").alias("section"), F.inline(F.array(
+            F.struct(F.lit("rows").alias("item"), F.col("n").alias("value")),
+            F.struct(F.lit("mean_probability").alias("item"), F.col("mean").alias("value")),
+        ))),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
