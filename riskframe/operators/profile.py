@@ -97,13 +97,15 @@ def status_level_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def approx_cardinality(df: DataFrame, exact_below: int = 2000, rsd: float = 0.01) -> DataFrame:
+def approx_cardinality(df: DataFrame, exact_below: int = 100_000, rsd: float = 0.03) -> DataFrame:
     """Estimated distinct non-null values per string column.
 
-    A HyperLogLog++ sketch (relative error ``rsd``) estimates every column in one
-    pass.  Columns whose estimate is below ``exact_below`` are then counted
-    exactly from the long (column, value) form: after map-side distinct those
-    columns shuffle at most a few thousand rows per task, so small counts are exact.
+    A HyperLogLog++ sketch (relative standard error ``rsd``) estimates every
+    column in one pass.  Columns whose estimate is below ``exact_below`` are then
+    counted exactly from the long (column, value) form: after map-side distinct
+    those columns shuffle at most their distinct values, so every count under the
+    bound (small counts in particular) is exact and only high-cardinality
+    columns keep the sketch's estimate.
     """
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     spark = df.sparkSession
