@@ -168,9 +168,16 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return profile.class_balance(_table(spark, folder, "application_train"))
 
 
-def application_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty applications with the smallest keys; the preview shown has every column."""
-    return profile.preview(_table(spark, folder, "application_train"), config.KEY, 20).select(*PREVIEW_COLUMNS)
+def application_preview(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
+    """The twenty applications with the smallest keys.
+
+    The preview shown (printed) carries every column of those rows; the returned
+    frame holds the key, label, categoricals, amounts and external scores.
+    """
+    rows = profile.preview(_table(spark, folder, "application_train"), config.KEY, 20)
+    if show:
+        rows.show(20, truncate=False, vertical=True)
+    return rows.select(*PREVIEW_COLUMNS)
 
 
 PREVIEW_COLUMNS = (
