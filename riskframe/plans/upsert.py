@@ -28,6 +28,7 @@ from riskframe import config
 from riskframe.functions.columns import nan_to_null, safe_ratio
 from riskframe.operators.clean import clean_applications, fill_categoricals
 from riskframe.operators.rollup import BUREAU_FEATURE_COLUMNS, PREV_FEATURE_COLUMNS
+from riskframe.session import checkpoint_root
 
 KEY = config.KEY
 BUCKETS = 64
@@ -207,7 +208,8 @@ class FeatureStore:
         touched = b.select("bucket").union(p.select("bucket")).distinct()  # at most ``buckets`` rows
         apps = stored.join(F.broadcast(touched), "bucket", "left_semi")
         apps = apps.select(*[c for c in stored.columns if c not in self._history_names()])
-        # Materialise before overwriting the partitions it was read from.
+        # Materialise (in the shared checkpoint folder) before overwriting the partitions it was read from.
+        checkpoint_root(self.spark)
         fresh = self._rebuild(apps, touched).checkpoint()
         fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
             self._path("features")
