@@ -57,13 +57,16 @@ class ModelRoles:
     depth: int = config.GBT_DEPTH
     step: float = config.GBT_STEP
     seed: int = config.SEED
+    table_schema: list = field(default_factory=list)  # (name, type) of the training feature table
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
 
     @classmethod
     def from_json(cls, text: str) -> "ModelRoles":
-        return cls(**json.loads(text))
+        data = json.loads(text)
+        data["table_schema"] = [tuple(x) for x in data.get("table_schema", [])]
+        return cls(**data)
 
 
 def numeric_inputs(df: DataFrame, features: Sequence[str], fill: float = MISSING_FILL) -> list:
@@ -257,7 +260,8 @@ def fit_model(
     train = split.where(~F.col("is_valid")).drop("is_valid")
     valid = split.where(F.col("is_valid")).drop("is_valid")
     enc = fit_target_encoding(train, cats, label, key, seed=seed)
-    roles = ModelRoles(key, label, feats, cats, enc.prior, depth=depth, step=step, seed=seed)
+    roles = ModelRoles(key, label, feats, cats, enc.prior, depth=depth, step=step, seed=seed,
+                       table_schema=[(f.name, f.dataType.simpleString()) for f in table.schema.fields])
     shell = CreditModel(roles, None, enc)
     n_train = train.count()
     n_valid = split.count() - n_train

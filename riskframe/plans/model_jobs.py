@@ -153,17 +153,12 @@ def score_applications(spark: SparkSession, folder: str, model_path: str, out_pa
     """
     model = CreditModel.load(spark, model_path)
     table = build_score_features(spark, folder)
-    features.check_schema_match(_train_schema(spark, folder), table)
+    features.check_schema_match(model.roles.table_schema, table)
     scored = model.predict(table, "TARGET").select(config.KEY, "TARGET")
     scored.write.mode("overwrite").option("header", True).csv(out_path)
     return spark.read.schema(f"{config.KEY} bigint, TARGET double").option("header", True).csv(out_path)
 
 
-def _train_schema(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    t = stored_train_table(spark, folder)
-    return [(f.name, f.dataType.simpleString()) for f in t.schema.fields]
-
-
 def score_applications_job(spark: SparkSession, folder: str) -> DataFrame:
     _, path = get_fit(spark, folder)
     return score_applications(spark, folder, path, scratch_path(spark, "submission"))
