@@ -18,6 +18,7 @@ from riskframe.plans import explain, features
 from riskframe.plans.encode import fit_target_encoding
 from riskframe.plans.folder_jobs import build_score_features, build_train_features, write_table
 from riskframe.plans.model import CreditModel, FitResult, fit_model, validation_quality, validation_scores
+from riskframe.operators import metrics
 from riskframe.operators.split import stratified_split
 from riskframe.session import scratch_path
 from riskframe.sources.tables import load_mode
@@ -225,3 +226,9 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation rows of the default model in ten equal-frequency score bands (see ``metrics.calibration_bands``)."""
+    fit, _ = get_fit(spark, folder)
+    return metrics.calibration_bands(validation_scores(fit), "proba", config.LABEL, 10)

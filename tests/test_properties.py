@@ -163,3 +163,19 @@ def test_csv_round_trip_keeps_odd_text(spark):
     for (k, t, v), (k2, t2, v2) in zip(sorted(rows, key=lambda r: r[0]), got):
         assert (k, t) == (k2, t2)
         assert (v is None and v2 is None) or (math.isnan(v) and math.isnan(v2)) or v == v2
+
+
+def test_calibration_bands_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    p = rng.random(1000)
+    y = (rng.random(1000) < p).astype(int)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(p, y)], "p double, y int")
+    bands = metrics.calibration_bands(df, "p", "y", 10).collect()
+    assert sum(b.n_rows for b in bands) == 1000
+    edges = sorted(set(np.quantile(p, [i / 10 for i in range(1, 10)], method="inverted_cdf")))
+    for b in bands:
+        lo = edges[b.band - 2] if b.band >= 2 else -np.inf
+        hi = edges[b.band - 1] if b.band - 1 < len(edges) else np.inf
+        members = (p > lo) & (p <= hi)
+        assert abs(b.n_rows - members.sum()) <= 10
+        assert abs(b.observed_rate - y[members].mean()) <= 0.1
