@@ -8,8 +8,11 @@ outputs are written under the session's checkpoint root (``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ from riskframe.plans.folder_jobs import build_score_features, build_train_featur
 from riskframe.plans.model import CreditModel, FitResult, fit_model, validation_quality, validation_scores
 from riskframe.operators import metrics
 from riskframe.operators.split import stratified_split
-from riskframe.session import scratch_path
+from riskframe.plans.trees import read_ensemble
+from riskframe.session import checkpoint_root, scratch_path
 from riskframe.sources.tables import load_mode
 
 _FITS: dict[tuple, tuple[FitResult, str]] = {}
@@ -55,6 +59,41 @@ def stored_train_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(_FITS[key][1])
 
 
+def _fingerprint(spark: SparkSession, folder: str, settings: tuple) -> str:
+    """Hash of the inputs a fit depends on: table files (with size and time where the file system is local) and settings."""
+    files = []
+    for name in config.TRAIN_TABLES:
+        for f in sorted(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").inputFiles()):
+            local = f.removeprefix("file:")
+            stat = os.stat(local) if os.path.exists(local) else None
+            files.append((f, stat.st_size if stat else None, stat.st_mtime_ns if stat else None))
+    text = json.dumps([os.path.abspath(folder), list(settings), files], default=str)
+    return hashlib.sha1(text.encode()).hexdigest()[:20]
+
+
+def _load_fit(spark: SparkSession, base: str) -> FitResult | None:
+    try:
+        info = json.loads(spark.read.text(f"{base}/done").first()[0])
+    except AnalysisException:
+        return None
+    model = CreditModel.load(spark, f"{base}/model")
+    valid = spark.read.parquet(f"{base}/valid")
+    valid_in = model.model_input(valid).persist()
+    ens = read_ensemble(spark, f"{base}/model/gbt")
+    curve = spark.read.parquet(f"{base}/curve")
+    return FitResult(model, curve, info["best_round"], info["rounds_fitted"], info["n_train"], info["n_valid"], valid, ens,
+                     {"valid_in": valid_in})
+
+
+def _store_fit(spark: SparkSession, fit: FitResult, base: str) -> None:
+    fit.model.save(f"{base}/model")
+    fit.curve.write.mode("overwrite").parquet(f"{base}/curve")
+    fit.valid.write.mode("overwrite").parquet(f"{base}/valid")
+    info = {k: getattr(fit, k) for k in ("best_round", "rounds_fitted", "n_train", "n_valid")}
+    # Written last: a fit is reused only when complete.
+    spark.createDataFrame([(json.dumps(info),)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/done")
+
+
 def get_fit(
     spark: SparkSession,
     folder: str,
@@ -62,17 +101,26 @@ def get_fit(
     extra_depth: int = 0,
     early_stop: bool = True,
 ) -> tuple[FitResult, str]:
-    """Fit (or reuse) the model on a feature set; returns the fit and the saved model folder."""
+    """Fit (or reuse) the model on a feature set; returns the fit and the saved model folder.
+
+    Fits are reused within the process and, through the shared checkpoint
+    folder, across runs: a finished fit is stored under a fingerprint of its
+    input files and settings, and loaded instead of refitted while both are unchanged.
+    """
     depth = SETTINGS["depth"] + extra_depth
     max_rounds = SETTINGS["max_rounds"]
     patience = SETTINGS["patience"] if early_stop else None
-    key = ("fit", os.path.abspath(folder), level, depth, max_rounds, patience)
+    settings = (level, depth, max_rounds, patience)
+    key = ("fit", os.path.abspath(folder), *settings)
     if key not in _FITS:
-        table = stored_train_table(spark, folder)
-        work = scratch_path(spark, "model")
-        fit = fit_model(table, work, _feature_set(table, level), max_rounds=max_rounds, patience=patience, depth=depth)
-        path = fit.model.save(f"{work}/model")
-        _FITS[key] = (fit, path)
+        base = f"{checkpoint_root(spark)}/riskframe/fits/{_fingerprint(spark, folder, settings)}"
+        fit = _load_fit(spark, base)
+        if fit is None:
+            table = stored_train_table(spark, folder)
+            fit = fit_model(table, scratch_path(spark, "model"), _feature_set(table, level), max_rounds=max_rounds,
+                            patience=patience, depth=depth)
+            _store_fit(spark, fit, base)
+        _FITS[key] = (fit, f"{base}/model")
     return _FITS[key]
 
 
