@@ -176,14 +176,14 @@ def score_log_loss(df: DataFrame, columns: Sequence[str], label: str, invert: bo
 def calibration_bands(df: DataFrame, prob: str, label: str, bins: int = 10) -> DataFrame:
     """Rows cut into ``bins`` equal-frequency bands of ``prob``: band, n_rows, mean_predicted, observed_rate.
 
-    Band edges come from one approximate-quantile pass (a small array that is
-    broadcast); a row's band is one plus the number of edges below its score,
-    so equal scores share a band.  Rows are then counted per band in one aggregate.
+    Band edges come from one approximate-quantile pass (``bins - 1`` numbers,
+    folded into the plan as a literal array); a row's band is one plus the
+    number of distinct edges below its score, so equal scores share a band.
+    Rows are then counted per band in one aggregate.
     """
-    edges = df.agg(F.percentile_approx(prob, [i / bins for i in range(1, bins)], 10000).alias("_e"))
-    banded = df.crossJoin(F.broadcast(edges)).withColumn(
-        "band", (F.size(F.array_distinct(F.filter("_e", lambda b: b < F.col(prob)))) + 1).cast("int")
-    )
+    found = df.agg(F.percentile_approx(prob, [i / bins for i in range(1, bins)], 10000)).first()[0] or []
+    edges = F.array(*[F.lit(float(e)) for e in found]) if found else F.array().cast("array<double>")
+    banded = df.withColumn("band", (F.size(F.array_distinct(F.filter(edges, lambda b: b < F.col(prob)))) + 1).cast("int"))
     return (
         banded.groupBy("band")
         .agg(
