@@ -150,3 +150,85 @@ def approx_quantiles(df: DataFrame, exclude: Sequence[str] = (), qs: Sequence[fl
     return agg.select("column_name", "position", F.col("n").cast("bigint").alias("n"), F.explode(F.array(*qvals)).alias("qv")).select(
         "column_name", F.col("qv.q").alias("q"), "n", F.col("qv.value").alias("value")
     )
+
+
+# Shares below this floor are raised to it before the logarithm, so a bin that
+# is empty on one side adds a large but finite term (a common convention).
+PSI_SHARE_FLOOR = 1e-4
+
+
+def drift_edges(df: DataFrame, columns: Sequence[str], bins: int = 10, accuracy: int = 10000) -> dict[str, list[float]]:
+    """Equal-frequency bin edges per column (``bins - 1`` approximate quantiles, duplicates removed).
+
+    One aggregate pass over ``df``; the result holds at most ``bins - 1``
+    numbers per column, so it is bounded by the schema.
+    """
+    qs = [i / bins for i in range(1, bins)]
+    row = df.agg(*[F.percentile_approx(nan_to_null(F.col(f"`{c}`").cast("double")), qs, accuracy).alias(f"e{i}") for i, c in enumerate(columns)]).first()
+    return {c: sorted(set(row[f"e{i}"] or [])) for i, c in enumerate(columns)}
+
+
+def _bin_of(c: str, edges: list[float]) -> Column:
+    """-1 for a missing value, else the number of edges strictly below it (0 .. len(edges))."""
+    v = nan_to_null(F.col(f"`{c}`").cast("double"))
+    if edges:
+        arr = F.array(*[F.lit(float(e)) for e in edges])
+        b = F.size(F.filter(arr, lambda e: e < v))
+    else:
+        b = F.lit(0)
+    return F.when(v.isNull(), F.lit(-1)).otherwise(b)
+
+
+def _bin_counts(df: DataFrame, edges: dict[str, list[float]], side: str) -> DataFrame:
+    """(column_name, bin, side, n) for one table: every row lands in one bin per column."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _bin_of(c, e).cast("int").alias("bin")) for c, e in edges.items()])
+    return df.select(F.inline(pairs)).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n")).withColumn("side", F.lit(side))
+
+
+def population_stability(
+    expected: DataFrame,
+    actual: DataFrame,
+    columns: Sequence[str],
+    bins: int = 10,
+    floor: float = PSI_SHARE_FLOOR,
+) -> DataFrame:
+    """Population stability index of every column, ``actual`` against ``expected``, highest drift first.
+
+    Bins are the deciles (for ``bins`` = 10) of ``expected``, plus one bin for
+    missing values, so a shift in the missing share counts as drift too.  With
+    e and a a bin's share of the rows in each table,
+    PSI = sum over bins of (a - e) * ln(a / e), shares floored at ``floor``.
+    Columns whose values all fall in one bin still get a PSI (from the missing bin).
+
+    Work: one quantile pass over ``expected``, then one scan of each table in
+    which every row adds to at most bins + 1 counters per column (partial
+    aggregation keeps the shuffle at columns x bins rows per task).
+    Output: (column_name, n_bins, expected_na_pct, actual_na_pct, psi, rank).
+    """
+    cols = list(columns)
+    edges = drift_edges(expected, cols, bins)
+    counts = _bin_counts(expected, edges, "e").unionByName(_bin_counts(actual, edges, "a"))
+    totals = Window.partitionBy("column_name", "side")
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(totals))
+    wide = shares.groupBy("column_name", "bin").agg(
+        F.coalesce(F.sum(F.when(F.col("side") == "e", F.col("share"))), F.lit(0.0)).alias("e"),
+        F.coalesce(F.sum(F.when(F.col("side") == "a", F.col("share"))), F.lit(0.0)).alias("a"),
+    )
+    ef = F.greatest(F.col("e"), F.lit(floor))
+    af = F.greatest(F.col("a"), F.lit(floor))
+    per_col = wide.groupBy("column_name").agg(
+        F.sum((af - ef) * F.ln(af / ef)).alias("psi"),
+        (F.sum(F.when(F.col("bin") == -1, F.col("e"))) * 100.0).alias("expected_na_pct"),
+        (F.sum(F.when(F.col("bin") == -1, F.col("a"))) * 100.0).alias("actual_na_pct"),
+    )
+    spark = expected.sparkSession
+    meta = spark.createDataFrame([(c, i, len(edges[c]) + 1) for i, c in enumerate(cols, start=1)], "column_name string, position int, n_bins int")
+    w = Window.orderBy(F.desc_nulls_last("psi"), "position")
+    return meta.join(per_col, "column_name", "left").select(
+        "column_name",
+        "n_bins",
+        F.coalesce(F.col("expected_na_pct"), F.lit(0.0)).alias("expected_na_pct"),
+        F.coalesce(F.col("actual_na_pct"), F.lit(0.0)).alias("actual_na_pct"),
+        "psi",
+        F.row_number().over(w).cast("int").alias("rank"),
+    )

@@ -159,6 +159,14 @@ def train_test_missing_gap(spark: SparkSession, folder: str) -> DataFrame:
     return profile.missing_gap(_table(spark, folder, "application_train"), _table(spark, folder, "application_test"))
 
 
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Population stability of every numeric application column, to-be-scored against labelled rows."""
+    train = _table(spark, folder, "application_train")
+    test = _table(spark, folder, "application_test")
+    cols = [c for c in numeric_columns(train, (config.KEY, config.LABEL)) if c in set(test.columns)]
+    return profile.population_stability(train, test, cols)
+
+
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     names = ("application_train", "application_test", "bureau", "previous_application")
     return profile.table_shapes(spark, {n: _table(spark, folder, n) for n in names})

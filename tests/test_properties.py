@@ -179,3 +179,51 @@ def test_calibration_bands_match_brute_force(spark):
         members = (p > lo) & (p <= hi)
         assert abs(b.n_rows - members.sum()) <= 10
         assert abs(b.observed_rate - y[members].mean()) <= 0.1
+
+
+def _brute_psi(expected, actual, edges, floor=profile.PSI_SHARE_FLOOR):
+    def bin_of(v):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            return -1
+        return sum(1 for e in edges if e < v)
+
+    def shares(vals):
+        out = {}
+        for v in vals:
+            out[bin_of(v)] = out.get(bin_of(v), 0) + 1
+        return {b: n / len(vals) for b, n in out.items()}
+
+    e, a = shares(expected), shares(actual)
+    total = 0.0
+    for b in set(e) | set(a):
+        ef, af = max(e.get(b, 0.0), floor), max(a.get(b, 0.0), floor)
+        total += (af - ef) * math.log(af / ef)
+    return total, 100.0 * e.get(-1, 0.0), 100.0 * a.get(-1, 0.0)
+
+
+def test_population_stability_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    n_e, n_a = 600, 400
+    e_x = [float(v) for v in rng.normal(0, 1, n_e)]
+    a_x = [float(v) for v in rng.normal(0.4, 1.2, n_a)]  # shifted: should drift
+    e_c = [1.0] * n_e  # constant on both sides
+    a_c = [1.0] * n_a
+    e_m = [float(v) if i % 3 else None for i, v in enumerate(rng.integers(0, 5, n_e))]
+    a_m = [None] * n_a  # entirely missing on the scored side
+    e_x[0], e_x[1] = float("nan"), None  # odd rows: NaN and NULL both count as missing
+    exp = spark.createDataFrame(list(zip(e_x, e_c, e_m)), "x double, c double, m double")
+    act = spark.createDataFrame(list(zip(a_x, a_c, a_m)), "x double, c double, m double")
+    got = {r.column_name: r for r in profile.population_stability(exp, act, ["x", "c", "m"]).collect()}
+    edges = profile.drift_edges(exp, ["x", "c", "m"])
+    for name, ev, av in (("x", e_x, a_x), ("c", e_c, a_c), ("m", e_m, a_m)):
+        psi, e_na, a_na = _brute_psi(ev, av, edges[name])
+        assert math.isclose(got[name].psi, psi, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(got[name].expected_na_pct, e_na, abs_tol=1e-9)
+        assert math.isclose(got[name].actual_na_pct, a_na, abs_tol=1e-9)
+        assert got[name].n_bins == len(edges[name]) + 1
+    assert got["c"].psi == 0.0
+    assert got["x"].rank == 2 and got["m"].rank == 1
+    # The edges are the expected side's deciles.
+    present = np.array([v for v in e_x if v is not None and not math.isnan(v)])
+    want = sorted(set(np.quantile(present, [i / 10 for i in range(1, 10)], method="inverted_cdf")))
+    assert np.allclose(edges["x"], want)
