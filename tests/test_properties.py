@@ -227,3 +227,23 @@ def test_population_stability_matches_brute_force(spark):
     present = np.array([v for v in e_x if v is not None and not math.isnan(v)])
     want = sorted(set(np.quantile(present, [i / 10 for i in range(1, 10)], method="inverted_cdf")))
     assert np.allclose(edges["x"], want)
+
+
+def test_correlation_merges_tasks_with_large_offsets(spark):
+    rng = np.random.default_rng(23)
+    n = 3000
+    x = rng.normal(0, 1, n)
+    big = 1e9 + x * 1e-2 + rng.normal(0, 1e-3, n)  # a large offset over a small spread
+    y = 0.3 * x + rng.normal(0, 1, n)
+    t = (rng.random(n) < 0.2).astype(float)
+    rows = [(float(a), float(b), float(c) if i % 7 else None, float(d)) for i, (a, b, c, d) in enumerate(zip(x, big, y, t))]
+    df = spark.createDataFrame(rows, "x double, big double, y double, t double").repartition(13)
+    got = {(r.col_a, r.col_b): r.corr for r in correlation.correlation_matrix(df, ["x", "big", "y"]).collect()}
+    m = np.array([i % 7 != 0 for i in range(n)])
+    assert math.isclose(got[("x", "big")], np.corrcoef(x, big)[0, 1], rel_tol=1e-7)
+    assert math.isclose(got[("x", "y")], np.corrcoef(x[m], y[m])[0, 1], rel_tol=1e-9)
+    assert math.isclose(got[("big", "y")], np.corrcoef(big[m], y[m])[0, 1], rel_tol=1e-6)
+    tc = {r.column_name: r for r in correlation.target_correlation(df, "t", ["x", "big", "y", "t"]).collect()}
+    assert math.isclose(tc["big"].corr, np.corrcoef(big, t)[0, 1], rel_tol=1e-6)
+    assert math.isclose(tc["y"].corr, np.corrcoef(y[m], t[m])[0, 1], rel_tol=1e-9)
+    assert tc["y"].n == int(m.sum()) and tc["t"].corr == 1.0
