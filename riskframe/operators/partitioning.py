@@ -1,0 +1,28 @@
+"""Task spreading for operators that multiply rows.
+
+Operators that unpivot a wide table (one row per column and value) or fold
+rows into per-pair moments do far more work per input row than the scan.  A
+table stored as one large row group per file is read in as few tasks as it has
+files, so all of that work would land on a handful of cores.  ``spread`` deals
+such a table's rows round-robin over the session's parallelism first; a table
+that already arrives in at least that many tasks (any large table) comes back
+unchanged, so no shuffle is added where the data is big.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least ``defaultParallelism`` tasks; meant for a table read straight from files.
+
+    Counting partitions plans the input without running it (a scan has no
+    exchange, so nothing executes).  Only an input with fewer partitions than
+    the session's cores is repartitioned, which then costs one shuffle of a
+    small table.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

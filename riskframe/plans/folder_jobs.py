@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskframe import config
 from riskframe.functions.columns import numeric_columns
 from riskframe.operators import clean, correlation, metrics, profile, quality, rollup, selection, split
+from riskframe.operators.partitioning import spread
 from riskframe.plans import features
 from riskframe.session import scratch_path
 from riskframe.sources.tables import load_mode, read_table
@@ -22,6 +23,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _spread_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table for the column-by-column reports, spread over the session's cores when its files are few."""
+    return spread(read_table(spark, folder, name))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def application_column_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,27 +212,27 @@ def status_level_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.approx_cardinality(_table(spark, folder, "application_train"))
+    return profile.approx_cardinality(_spread_table(spark, folder, "application_train"))
 
 
 def approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.approx_quantiles(_table(spark, folder, "application_train"), exclude=(config.KEY, config.LABEL))
+    return profile.approx_quantiles(_spread_table(spark, folder, "application_train"), exclude=(config.KEY, config.LABEL))
 
 
 # ---------------------------------------------------------------- correlation and selection
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    apps = _table(spark, folder, "application_train")
+    apps = _spread_table(spark, folder, "application_train")
     return correlation.correlation_matrix(apps, numeric_columns(apps))
 
 
 def correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    apps = _table(spark, folder, "application_train")
+    apps = _spread_table(spark, folder, "application_train")
     return correlation.ranked_pairs(apps, numeric_columns(apps))
 
 
 def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    apps = _table(spark, folder, "application_train")
+    apps = _spread_table(spark, folder, "application_train")
     return correlation.target_correlation(apps, config.LABEL, numeric_columns(apps)).drop("position")
 
 
@@ -236,23 +242,23 @@ def feature_target_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_by_missing(spark: SparkSession, folder: str) -> DataFrame:
-    return selection.select_by_missing(_table(spark, folder, "application_train"))
+    return selection.select_by_missing(_spread_table(spark, folder, "application_train"))
 
 
 def select_by_target_corr(spark: SparkSession, folder: str) -> DataFrame:
-    return selection.select_by_target_corr(_table(spark, folder, "application_train"))
+    return selection.select_by_target_corr(_spread_table(spark, folder, "application_train"))
 
 
 def select_by_redundancy(spark: SparkSession, folder: str) -> DataFrame:
-    return selection.select_by_redundancy(_table(spark, folder, "application_train"))
+    return selection.select_by_redundancy(_spread_table(spark, folder, "application_train"))
 
 
 def select_by_information(spark: SparkSession, folder: str) -> DataFrame:
-    return selection.select_by_information(_table(spark, folder, "application_train"))
+    return selection.select_by_information(_spread_table(spark, folder, "application_train"))
 
 
 def feature_selection_report(spark: SparkSession, folder: str) -> DataFrame:
-    return selection.selection_report(_table(spark, folder, "application_train"))
+    return selection.selection_report(_spread_table(spark, folder, "application_train"))
 
 
 def apply_feature_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,12 +279,12 @@ EXT_SCORES = ("EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3")
 
 
 def column_auc(spark: SparkSession, folder: str) -> DataFrame:
-    apps = _table(spark, folder, "application_train")
+    apps = _spread_table(spark, folder, "application_train")
     return metrics.column_auc(apps, numeric_columns(apps, (config.KEY, config.LABEL)), config.LABEL)
 
 
 def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.binned_auc(_table(spark, folder, "application_train"), AUC_BINNED_COLUMNS, config.LABEL)
+    return metrics.binned_auc(_spread_table(spark, folder, "application_train"), AUC_BINNED_COLUMNS, config.LABEL)
 
 
 def ext_source_log_loss(spark: SparkSession, folder: str) -> DataFrame:
