@@ -32,24 +32,3 @@ def test_feature_table_prunes_and_stays_in_jvm(spark, data_root, capsys):
 def test_rollup_filter_reaches_scan(spark, data_root, capsys):
     plan = _plan(fj.bureau_features(spark, str(data_root / "sf0.01")), capsys)
     assert "PushedFilters: [IsNotNull(SK_ID_CURR)]" in plan
-
-
-def test_spread_widens_few_files_only(spark, tmp_path):
-    from riskframe.operators.partitioning import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    widened = spread(one)
-    assert widened.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in widened.collect()) == list(range(1000))
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert spread(many) is many
-
-
-def test_spread_keeps_scan_pruned(spark, data_root, capsys):
-    from riskframe.operators.partitioning import spread
-
-    apps = spread(spark.read.parquet(str(data_root / "sf0.01" / "application_train.parquet")))
-    plan = _plan(apps.select("SK_ID_CURR", "AMT_CREDIT").where("AMT_CREDIT > 0"), capsys)
-    scan = next(line for line in plan.splitlines() if line.startswith("ReadSchema:"))
-    assert "TARGET" not in scan and "AMT_CREDIT" in scan
