@@ -247,3 +247,44 @@ def test_correlation_merges_tasks_with_large_offsets(spark):
     assert math.isclose(tc["big"].corr, np.corrcoef(big, t)[0, 1], rel_tol=1e-6)
     assert math.isclose(tc["y"].corr, np.corrcoef(y[m], t[m])[0, 1], rel_tol=1e-9)
     assert tc["y"].n == int(m.sum()) and tc["t"].corr == 1.0
+
+
+def test_selection_report_agrees_with_each_rule(spark):
+    # Made-up rows: a near copy of x (redundant), a column unrelated to the label,
+    # a mostly missing column, a constant column and one text column.
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(400):
+        y = int(rng.random() < 0.3)
+        x = float(rng.normal() + 2.0 * y)
+        copy = x * 3.0 + 1e-3 * float(rng.normal())
+        noise = float(i % 7)
+        sparse = float(rng.normal()) if i % 3 == 0 else None
+        rows.append((i, y, x, copy, noise, sparse, 5.0, "a" if i % 2 else None))
+    rows.append((400, 0, float("nan"), None, None, None, 5.0, "b"))
+    df = spark.createDataFrame(
+        rows, "SK_ID_CURR int, TARGET int, x double, copy double, noise double, sparse double, flat double, t string"
+    )
+    report = {r.column_name: r for r in selection.selection_report(df).collect()}
+    missing = {r.column_name: r for r in selection.select_by_missing(df).collect()}
+    target = {r.column_name: r for r in selection.select_by_target_corr(df).collect()}
+    redundant = {r.column_name: r for r in selection.select_by_redundancy(df).collect()}
+    info = {r.column_name: r for r in selection.select_by_information(df).collect()}
+    assert set(report) == {"x", "copy", "noise", "sparse", "flat", "t"}
+    for name, row in report.items():
+        expected = None
+        if not missing[name].keep:
+            expected = "missing"
+        elif name in target and not target[name].keep:
+            expected = "target"
+        elif name in redundant and not redundant[name].keep:
+            expected = "redundancy"
+        elif not info[name].keep:
+            expected = "information"
+        assert row.drop_reason == expected, name
+        if name in target:
+            assert (row.corr is None and target[name].corr is None) or row.corr == pytest.approx(target[name].corr, abs=1e-12)
+            assert row.partner == redundant[name].partner
+    assert report["copy"].drop_reason == "redundancy" and report["copy"].partner == "x"
+    assert report["sparse"].drop_reason == "missing" and report["flat"].drop_reason == "target"
+    assert report["t"].corr is None and report["x"].keep
