@@ -28,9 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running riskframe jobs on a cluster")
     root = tempfile.mkdtemp(prefix="riskframe-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
