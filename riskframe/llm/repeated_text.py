@@ -38,25 +38,28 @@ def _runs(text: bytes, length: int) -> tuple[np.ndarray, ...] | None:
     around = length - lead + 1
     heads = rolling.windows(lead)
     keys = _sliding(heads, around, np.minimum, 2**64 - 1)
-    start = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    size = np.diff(np.r_[start, len(keys)])
-    highest = _sliding(np.r_[np.zeros(around - 1, np.uint64), keys, np.zeros(around - 1, np.uint64)], around, np.maximum, 0)
+    start = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+    size = np.diff(start, append=len(keys))
+    highest = _sliding(np.pad(keys, around - 1), around, np.maximum, 0)
     chosen, times = np.unique(heads[highest == heads], return_counts=True)
     key = keys[start]
     again = times[np.searchsorted(chosen, key)] > 1
     return start, size, key.view(np.int64), rolling.ranges(start, start + size + length - 1).view(np.int64), again
 
 
+def _joined(parts: list[tuple], names: list[str]) -> Iterator[pd.DataFrame]:
+    if parts:
+        yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*parts, strict=True), strict=True)})
+
+
 def _suffixes(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 if found := _runs(text.encode(), length):
-                    names = ("start", "size", "key", "run", "again")
-                    parts.append(pd.DataFrame(dict(zip(names, found, strict=True))).assign(doc_id=doc_id))
-            if parts:
-                yield pd.concat(parts)[["doc_id", "start", "size", "key", "run", "again"]]
+                    parts.append((np.full(len(found[0]), doc_id), *found))
+            yield from _joined(parts, ["doc_id", "start", "size", "key", "run", "again"])
 
     return run
 
@@ -104,12 +107,19 @@ def _strings(length: int):
     """Hashes of all single strings in runs that share a suffix with another run but aren't equal to it."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["string", "doc_id", "start", "n"]
         for batch in batches:
+            parts, rows = [], 0
             for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
                 hashes = RollingHash(text.encode()).windows(length).view(np.int64)
                 for start, size, n in ((r["start"], r["size"], r["n"]) for r in runs):
                     own = hashes[start : start + size]
-                    yield pd.DataFrame({"string": own, "doc_id": doc_id, "start": np.arange(start, start + len(own)), "n": n})
+                    parts.append((own, np.full(len(own), doc_id), np.arange(start, start + len(own)), np.full(len(own), n)))
+                    rows += len(own)
+                if rows > 1_000_000:
+                    yield from _joined(parts, names)
+                    parts, rows = [], 0
+            yield from _joined(parts, names)
 
     return run
 
