@@ -234,6 +234,21 @@ def _fit(inputs: DataFrame, features: Sequence[str], label: str, rounds: int, de
     return gbt.fit(assembled)
 
 
+def best_round(curve: list[float | None], patience: int | None) -> tuple[int, bool]:
+    """The round (from 1) that training keeps, and whether it stops within the curve.
+
+    Training stops at the first round that is ``patience`` rounds past the last gain, so a later, higher peak doesn't
+    count; the first of equal rounds is kept.  Without ``patience`` the whole curve counts.
+    """
+    best, highest = 1, float("-inf")
+    for number, value in enumerate(curve, 1):
+        if value is not None and value > highest:
+            best, highest = number, value
+        elif patience is not None and number - best >= patience:
+            return best, True
+    return best, patience is None
+
+
 def fit_model(
     table: DataFrame,
     work_dir: str,
@@ -278,9 +293,8 @@ def fit_model(
         curve = round_curve(valid_in, ens, feats, key, label, n_valid).persist()
         aucs = {r["round"]: r.valid_auc for r in curve.collect()}  # one row per round
         ordered = [aucs.get(i) for i in range(1, cap + 1)]
-        vals = [-1.0 if a is None else a for a in ordered]
-        best = int(np.argmax(vals)) + 1
-        if patience is None or cap >= max_rounds or best + patience <= cap:
+        best, stopped = best_round(ordered, patience)
+        if stopped or cap >= max_rounds:
             break
         cap = min(max_rounds, max(2 * cap, best + patience))
         curve.unpersist()

@@ -25,7 +25,7 @@ from riskframe.operators import metrics
 from riskframe.operators.split import stratified_split
 from riskframe.plans.trees import read_ensemble
 from riskframe.session import checkpoint_root, scratch_path
-from riskframe.sources.tables import load_mode
+from riskframe.sources.tables import load_mode, load_tables
 
 _FITS: dict[tuple, tuple[FitResult, str]] = {}
 
@@ -209,6 +209,7 @@ def score_applications(spark: SparkSession, folder: str, model_path: str, out_pa
 
 
 def score_applications_job(spark: SparkSession, folder: str) -> DataFrame:
+    load_tables(spark, folder, sorted({*config.TRAIN_TABLES, *config.PREDICT_TABLES}))
     _, path = get_fit(spark, folder)
     return score_applications(spark, folder, path, scratch_path(spark, "submission"))
 
@@ -254,15 +255,15 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     apps = spark.read.parquet(f"{folder.rstrip('/')}/application_train.parquet")
     bureau = spark.read.parquet(f"{folder.rstrip('/')}/bureau.parquet")
     parts = [
-        profile.missing_profile(apps).where("rank <= 10").select(F.lit("application_missing_pct").alias("section"), F.col("column_name").alias("item"), F.col("na_pct").alias("value")),
-        profile.missing_profile(bureau).where("rank <= 10").select(F.lit("bureau_missing_pct").alias("section"), F.col("column_name").alias("item"), F.col("na_pct").alias("value")),
+        profile.missing_profile(apps).select(F.lit("application_missing_pct").alias("section"), F.col("column_name").alias("item"), F.col("na_pct").alias("value")),
+        profile.missing_profile(bureau).select(F.lit("bureau_missing_pct").alias("section"), F.col("column_name").alias("item"), F.col("na_pct").alias("value")),
         selection.selection_report(apps)
         .groupBy(F.coalesce("drop_reason", F.lit("kept")).alias("item"))
         .agg(F.count(F.lit(1)).cast("double").alias("value"))
         .select(F.lit("selection_columns").alias("section"), "item", "value"),
         compare_feature_sets(spark, folder).select(F.lit("valid_auc").alias("section"), F.col("name").alias("item"), F.col("valid_auc").alias("value")),
-        feature_importance(spark, folder).where("rank <= 10").select(F.lit("importance").alias("section"), F.col("feature").alias("item"), F.col("importance").alias("value")),
-        shap_summary(spark, folder).where("rank <= 10").select(F.lit("mean_abs_attribution").alias("section"), F.col("feature").alias("item"), F.col("mean_abs").alias("value")),
+        feature_importance(spark, folder).select(F.lit("importance").alias("section"), F.col("feature").alias("item"), F.col("importance").alias("value")),
+        shap_summary(spark, folder).select(F.lit("mean_abs_attribution").alias("section"), F.col("feature").alias("item"), F.col("mean_abs").alias("value")),
         score_applications_job(spark, folder)
         .agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg("TARGET").alias("mean"))
         .select(F.lit("submission").alias("section"), F.inline(F.array(

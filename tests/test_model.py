@@ -68,3 +68,13 @@ def test_save_load_scores_equal_and_column_order_free(spark, fit):
 def test_validation_scores_cover_validation_keys(fit):
     keys = {r[0] for r in validation_scores(fit).collect()}
     assert keys == {r[0] for r in fit.valid.select("SK_ID_CURR").collect()}
+
+
+def test_best_round_follows_patience():
+    from riskframe.plans.model import best_round
+
+    assert best_round([0.5, 0.7, 0.6, 0.6, 0.6, 0.9], 3) == (2, True)
+    assert best_round([0.5, 0.7, 0.6, 0.6, 0.9], 3) == (5, False)
+    assert best_round([0.5, 0.7, 0.7, 0.7, 0.7], 3) == (2, True)
+    assert best_round([None, 0.5, 0.6, 0.7], 3) == (4, False)
+    assert best_round([0.5, 0.7, 0.6, 0.6, 0.6, 0.9], None) == (6, True)
