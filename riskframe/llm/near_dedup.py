@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import documents, join_hashes, mix, shingles, stored, texts
@@ -83,14 +83,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(close).select("a", "b")
 
 
+def _linkable(split: DataFrame, sets: DataFrame, rare: int = 16) -> DataFrame:
+    """For each document its set size ``n`` and the shingles that can count towards a link with another component.
+
+    Those that at most ``rare`` documents hold are listed (``few``), the others only counted (``common``).
+    """
+    own = split.select("doc_id", "component").distinct().join(sets, "doc_id")
+    items = own.select("doc_id", "component", F.explode("items").alias("item"))
+    held = items.groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    held = held.where("low < high").select("item", (F.col("n") <= rare).alias("is_rare"))
+    counts = items.join(held, "item").groupBy("doc_id").agg(
+        F.count_if(~F.col("is_rare")).alias("common"), F.collect_list(F.when(F.col("is_rare"), F.col("item"))).alias("few")
+    )
+    return counts.join(sets.select("doc_id", F.size("items").alias("n")), "doc_id")
+
+
+def _possible(percent: int) -> Column:
+    """Whether ``x`` and ``y`` could be similar enough if they had all common shingles of the smaller one in common."""
+    def enough(both: Column) -> Column:
+        return 100 * both >= percent * (F.col("x.n") + F.col("y.n") - both)
+
+    least = F.least("x.common", "y.common")
+    return enough(F.least(F.col("x.common") + F.size("x.few"), F.col("y.common") + F.size("y.few"))) & (
+        enough(least) | enough(least + F.size(F.array_intersect("x.few", "y.few")))
+    )
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicate texts that each document belongs to.
 
     Texts with equal shingle sets are one class from the start, so copies never form pairs.  Classes that share a band
     are linked through one centre per band first; then only documents of a band that are still in different groups are
-    compared with each other, so that every link that a band shows is tested without forming all pairs of a large group.
-    All links are confirmed on full shingle sets.  At the default similarity a link escapes all 32 bands with a
-    probability of about 3 in a million.
+    compared with each other, and of those only pairs whose rare shingles leave a link possible.  This rule loses no
+    link, and documents that merely quote the same passage or carry edits of their own form no pairs.  All links are confirmed on full shingle sets.  At the default similarity a
+    link escapes all 32 bands with a probability of about 3 in a million.
 
     Missing and empty texts and texts of white space have no shingles and stay alone.  Rows that repeat an id share one
     result; rows without an id are left out of the groups (no component).
@@ -123,10 +149,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .where("parts > 1")
     )
     split = stored(grouped.join(main, "band").select("band", "doc_id", "component", "main"), "split")
-    apart = split.where("component <> main").select("band", F.col("doc_id").alias("one"), F.col("component").alias("own"))
+    split = stored(split.join(_linkable(split, sets), "doc_id"), "linkable")
+    apart = split.where("component <> main").alias("x")
+    other = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
     rest = (
-        apart.join(split, "band").where("own <> component")
-        .select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct()
+        apart.join(split.alias("y"), other & _possible(percent))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
     more = stored(_confirmed(rest, sets, percent), "confirmed")
