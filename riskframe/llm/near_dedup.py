@@ -84,7 +84,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linkable(split: DataFrame, sets: DataFrame, rare: int = 16) -> DataFrame:
-    """For each document its set size ``n`` and the shingles that can count towards a link with another component.
+    """For each document its bands, its set size ``n`` and the shingles that can count towards a link with another component.
 
     Those that at most ``rare`` documents hold are listed (``few``), the others only counted (``common``).
     """
@@ -95,7 +95,8 @@ def _linkable(split: DataFrame, sets: DataFrame, rare: int = 16) -> DataFrame:
     counts = items.join(held, "item").groupBy("doc_id").agg(
         F.count_if(~F.col("is_rare")).alias("common"), F.collect_list(F.when(F.col("is_rare"), F.col("item"))).alias("few")
     )
-    return counts.join(sets.select("doc_id", F.size("items").alias("n")), "doc_id")
+    bands = split.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
+    return counts.join(sets.select("doc_id", F.size("items").alias("n")), "doc_id").join(bands, "doc_id")
 
 
 def _possible(percent: int) -> Column:
@@ -152,8 +153,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     split = stored(split.join(_linkable(split, sets), "doc_id"), "linkable")
     apart = split.where("component <> main").alias("x")
     other = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
     rest = (
-        apart.join(split.alias("y"), other & _possible(percent))
+        apart.join(split.alias("y"), other & once & _possible(percent) & first)
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
