@@ -97,7 +97,7 @@ def status_level_counts(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def approx_cardinality(df: DataFrame, exact_below: int = 100_000, rsd: float = 0.03) -> DataFrame:
+def approx_cardinality(df: DataFrame, exact_below: int = 100_000, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null values per string column.
 
     A HyperLogLog++ sketch (relative standard error ``rsd``) estimates every

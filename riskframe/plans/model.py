@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import config
@@ -151,68 +151,13 @@ def _round_margins(ens: Ensemble, features: Sequence[str], key: str, label: str)
     return fn
 
 
-# Above this many (row, round) cells the curve is computed from per-task histograms.
-EXACT_CURVE_CELLS = 200_000_000
-CURVE_BINS = 1 << 20
+def round_curve(inputs: DataFrame, ens: Ensemble, features: Sequence[str], key: str, label: str) -> DataFrame:
+    """(round, valid_auc) for every round of ``ens`` over the validation inputs, exact with ties one half at every size.
 
-
-def _round_histograms(ens: Ensemble, features: Sequence[str], label: str, bins: int):
-    feats = list(features)
-
-    def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = np.column_stack([b.column(b.schema.get_field_index(c)).to_numpy(zero_copy_only=False) for c in feats]).astype(float)
-            y = b.column(b.schema.get_field_index(label)).to_numpy(zero_copy_only=False).astype(np.int64)
-            p = 1.0 / (1.0 + np.exp(-2.0 * ens.margins(x)))
-            cells = np.minimum((p * bins).astype(np.int64), bins - 1)  # [rows, rounds]
-            t = cells.shape[1]
-            code = np.arange(t, dtype=np.int64)[None, :] * bins + cells
-            uniq, inv = np.unique(code.reshape(-1), return_inverse=True)
-            pos = np.bincount(inv, weights=np.repeat(y, t).astype(float), minlength=len(uniq))
-            cnt = np.bincount(inv, minlength=len(uniq))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array((uniq // bins + 1).astype(np.int32)),
-                    pa.array((uniq % bins).astype(np.int64)),
-                    pa.array(pos.astype(np.int64)),
-                    pa.array((cnt - pos).astype(np.int64)),
-                ],
-                names=["round", "bin", "pos", "neg"],
-            )
-
-    return fn
-
-
-def round_curve(inputs: DataFrame, ens: Ensemble, features: Sequence[str], key: str, label: str, n_rows: int | None = None) -> DataFrame:
-    """(round, valid_auc) for every round of ``ens`` over the validation inputs.
-
-    Exact (ties one half) when rows x rounds is moderate: every (round, row)
-    margin goes to ``auc_by_group``.  Beyond ``EXACT_CURVE_CELLS`` each task
-    emits per-round histograms of the probability over 2^20 bins, so the shuffle
-    is bounded by rounds x bins; scores within one bin count as ties.
+    Equal margins of a round combine within each task before the shuffle.
     """
-    n = inputs.count() if n_rows is None else n_rows
-    if n * ens.n_trees <= EXACT_CURVE_CELLS:
-        long = inputs.mapInArrow(_round_margins(ens, features, key, label), "round int, y int, margin double")
-        return auc_by_group(long, "round", "margin", "y").select("round", F.col("auc").alias("valid_auc"))
-    hist = inputs.mapInArrow(_round_histograms(ens, features, label, CURVE_BINS), "round int, bin long, pos long, neg long")
-    per_bin = hist.groupBy("round", "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    w = Window.partitionBy("round").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    twice = F.col("pos") * (F.lit(2) * F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.col("neg"))
-    agg = per_bin.select("round", "pos", "neg", twice.alias("t")).groupBy("round").agg(
-        F.sum("t").alias("t"), F.sum("pos").alias("p"), F.sum("neg").alias("q")
-    )
-    auc = F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("t") / (F.lit(2.0) * F.col("p") * F.col("q")))
-    return agg.select("round", auc.alias("valid_auc"))
-
-
-ROWS_PER_PARTITION = 500_000
-
-
-def _partitions(n_rows: int) -> int:
-    return max(1, -(-n_rows // ROWS_PER_PARTITION))
+    long = inputs.mapInArrow(_round_margins(ens, features, key, label), "round int, y int, margin double")
+    return auc_by_group(long, "round", "margin", "y").select("round", F.col("auc").alias("valid_auc"))
 
 
 def _fit(inputs: DataFrame, features: Sequence[str], label: str, rounds: int, depth: int, step: float, seed: int) -> GBTClassificationModel:
@@ -280,9 +225,11 @@ def fit_model(
     shell = CreditModel(roles, None, enc)
     n_train = train.count()
     n_valid = split.count() - n_train
-    # Tree building runs one job per level; partitions sized by rows keep task overhead in line with work.
-    train_in = shell.model_input(train, out_of_fold=True).coalesce(_partitions(n_train)).persist()
-    valid_in = shell.model_input(valid).coalesce(_partitions(n_valid)).persist()
+    # Every round reads these rows: written once, their partitions follow their bytes and a lost executor costs no recomputation.
+    shell.model_input(train, out_of_fold=True).write.parquet(f"{work_dir}/train-inputs")
+    shell.model_input(valid).write.parquet(f"{work_dir}/valid-inputs")
+    train_in = spark.read.parquet(f"{work_dir}/train-inputs").persist()
+    valid_in = spark.read.parquet(f"{work_dir}/valid-inputs").persist()
 
     cap = max_rounds if patience is None else min(max_rounds, max(2 * patience, 1))
     while True:
@@ -290,7 +237,7 @@ def fit_model(
         raw_path = f"{work_dir}/raw-{cap}"
         raw.write().overwrite().save(raw_path)
         ens = read_ensemble(spark, raw_path)
-        curve = round_curve(valid_in, ens, feats, key, label, n_valid).persist()
+        curve = round_curve(valid_in, ens, feats, key, label).persist()
         aucs = {r["round"]: r.valid_auc for r in curve.collect()}  # one row per round
         ordered = [aucs.get(i) for i in range(1, cap + 1)]
         best, stopped = best_round(ordered, patience)

@@ -100,21 +100,26 @@ def get_fit(
     level: int = 2,
     extra_depth: int = 0,
     early_stop: bool = True,
+    reuse: bool = True,
 ) -> tuple[FitResult, str]:
     """Fit (or reuse) the model on a feature set; returns the fit and the saved model folder.
 
     Fits are reused within the process and, through the shared checkpoint
     folder, across runs: a finished fit is stored under a fingerprint of its
     input files and settings, and loaded instead of refitted while both are unchanged.
+    Without ``reuse`` the tables are read and the model is fitted anew; later calls in this process then share that fit.
     """
     depth = SETTINGS["depth"] + extra_depth
     max_rounds = SETTINGS["max_rounds"]
     patience = SETTINGS["patience"] if early_stop else None
     settings = (level, depth, max_rounds, patience)
     key = ("fit", os.path.abspath(folder), *settings)
-    if key not in _FITS:
+    if key not in _FITS or not reuse:
         base = f"{checkpoint_root(spark)}/riskframe/fits/{_fingerprint(spark, folder, settings)}"
-        fit = _load_fit(spark, base)
+        if not reuse:
+            base = scratch_path(spark, "fit")
+            _FITS.pop(("table", os.path.abspath(folder)), None)
+        fit = _load_fit(spark, base) if reuse else None
         if fit is None:
             table = stored_train_table(spark, folder)
             fit = fit_model(table, scratch_path(spark, "model"), _feature_set(table, level), max_rounds=max_rounds,
@@ -125,9 +130,9 @@ def get_fit(
 
 
 def train_model(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
-    """Train the default model from a folder and save it with its column roles at ``model_path``."""
+    """Train the default model from a folder's present tables and save it with its column roles at ``model_path``."""
     load_mode(spark, folder, "train")
-    fit, _ = get_fit(spark, folder)
+    fit, _ = get_fit(spark, folder, reuse=False)
     fit.model.save(model_path)
     auc, _ = validation_quality(fit)
     row = (fit.n_train, fit.n_valid, len(fit.model.roles.features), fit.best_round, auc)
