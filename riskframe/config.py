@@ -112,6 +112,32 @@ PREV_STATUS_COLUMNS = (
     ("Unused offer", "PREV_APP_UNUSED_OFFER_CNT"),
 )
 
+# Types of input columns that are not double, in every table that has them; CSV files don't carry types.
+TEXT_COLUMNS = CATEGORICALS + (
+    "FONDKAPREMONT_MODE", "HOUSETYPE_MODE", "WALLSMATERIAL_MODE", "EMERGENCYSTATE_MODE",
+    "CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE",
+    "NAME_CASH_LOAN_PURPOSE", "NAME_CONTRACT_STATUS", "NAME_PAYMENT_TYPE", "CODE_REJECT_REASON", "NAME_CLIENT_TYPE",
+    "CHANNEL_TYPE", "NAME_YIELD_GROUP",
+)
+INT_COLUMNS = (LABEL, "FLAG_MOBIL", "FLAG_EMP_PHONE", "FLAG_WORK_PHONE", "FLAG_CONT_MOBILE", "FLAG_PHONE", "FLAG_EMAIL")
+LONG_COLUMNS = (
+    KEY, "CNT_CHILDREN", "DAYS_BIRTH", "DAYS_EMPLOYED", "DAYS_ID_PUBLISH", "REGION_RATING_CLIENT",
+    "REGION_RATING_CLIENT_W_CITY", "HOUR_APPR_PROCESS_START",
+    "REG_REGION_NOT_LIVE_REGION", "REG_REGION_NOT_WORK_REGION", "LIVE_REGION_NOT_WORK_REGION",
+    "REG_CITY_NOT_LIVE_CITY", "REG_CITY_NOT_WORK_CITY", "LIVE_CITY_NOT_WORK_CITY",
+    "SK_ID_BUREAU", "DAYS_CREDIT", "CREDIT_DAY_OVERDUE", "CNT_CREDIT_PROLONG", "DAYS_CREDIT_UPDATE",
+    "SK_ID_PREV", "DAYS_DECISION",
+)
+
+
+def column_type(name: str) -> str:
+    if name in TEXT_COLUMNS:
+        return "string"
+    if name in INT_COLUMNS or name.startswith(DOCUMENT_PREFIX):
+        return "int"
+    return "bigint" if name in LONG_COLUMNS else "double"
+
+
 # Input tables per mode.
 TRAIN_TABLES = ("application_train", "bureau", "previous_application")
 PREDICT_TABLES = ("application_test", "bureau", "previous_application")

@@ -15,7 +15,7 @@ from riskframe.functions.columns import numeric_columns
 from riskframe.operators import clean, correlation, metrics, profile, quality, rollup, selection, split
 from riskframe.plans import features
 from riskframe.session import scratch_path
-from riskframe.sources.tables import load_mode, read_table
+from riskframe.sources.tables import TableReader, load_mode, read_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,15 +95,15 @@ def history_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feature tables
 
-def build_train_features(spark: SparkSession, folder: str) -> DataFrame:
+def build_train_features(spark: SparkSession, folder: str, read: TableReader = read_table) -> DataFrame:
     """The full labelled feature table (key, label, 36 application columns, ratios, 23 history features)."""
-    t = load_mode(spark, folder, "train")
+    t = load_mode(spark, folder, "train", read)
     return features.feature_table(t["application_train"], t["bureau"], t["previous_application"])
 
 
-def build_score_features(spark: SparkSession, folder: str) -> DataFrame:
+def build_score_features(spark: SparkSession, folder: str, read: TableReader = read_table) -> DataFrame:
     """The full scoring feature table: the training columns without the label."""
-    t = load_mode(spark, folder, "predict")
+    t = load_mode(spark, folder, "predict", read)
     return features.feature_table(t["application_test"], t["bureau"], t["previous_application"], label=None)
 
 

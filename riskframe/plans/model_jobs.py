@@ -25,7 +25,7 @@ from riskframe.operators import metrics
 from riskframe.operators.split import stratified_split
 from riskframe.plans.trees import read_ensemble
 from riskframe.session import checkpoint_root, scratch_path
-from riskframe.sources.tables import load_mode, load_tables
+from riskframe.sources.tables import TableReader, load_mode, load_tables, read_table
 
 _FITS: dict[tuple, tuple[FitResult, str]] = {}
 
@@ -50,20 +50,20 @@ def _feature_set(table: DataFrame, level: int) -> list[str]:
     return base + (bureau if level >= 1 else []) + (prev if level >= 2 else [])
 
 
-def stored_train_table(spark: SparkSession, folder: str) -> DataFrame:
+def stored_train_table(spark: SparkSession, folder: str, read: TableReader = read_table) -> DataFrame:
     """The labelled feature table, built and written once, then read back (cuts lineage before fitting)."""
-    key = ("table", os.path.abspath(folder))
+    key = ("table", os.path.abspath(folder), read.__name__)
     if key not in _FITS:
-        path = write_table(build_train_features(spark, folder), scratch_path(spark, "train_features"))
+        path = write_table(build_train_features(spark, folder, read), scratch_path(spark, "train_features"))
         _FITS[key] = (None, path)
     return spark.read.parquet(_FITS[key][1])
 
 
-def _fingerprint(spark: SparkSession, folder: str, settings: tuple) -> str:
+def _fingerprint(spark: SparkSession, folder: str, settings: tuple, read: TableReader) -> str:
     """Hash of the inputs a fit depends on: table files (with size and time where the file system is local) and settings."""
     files = []
     for name in config.TRAIN_TABLES:
-        for f in sorted(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").inputFiles()):
+        for f in sorted(read(spark, folder, name).inputFiles()):
             local = f.removeprefix("file:")
             stat = os.stat(local) if os.path.exists(local) else None
             files.append((f, stat.st_size if stat else None, stat.st_mtime_ns if stat else None))
@@ -101,6 +101,8 @@ def get_fit(
     extra_depth: int = 0,
     early_stop: bool = True,
     reuse: bool = True,
+    seed: int = config.SEED,
+    read: TableReader = read_table,
 ) -> tuple[FitResult, str]:
     """Fit (or reuse) the model on a feature set; returns the fit and the saved model folder.
 
@@ -112,27 +114,32 @@ def get_fit(
     depth = SETTINGS["depth"] + extra_depth
     max_rounds = SETTINGS["max_rounds"]
     patience = SETTINGS["patience"] if early_stop else None
-    settings = (level, depth, max_rounds, patience)
-    key = ("fit", os.path.abspath(folder), *settings)
+    settings = (level, depth, max_rounds, patience, seed)
+    key = ("fit", os.path.abspath(folder), read.__name__, *settings)
     if key not in _FITS or not reuse:
-        base = f"{checkpoint_root(spark)}/riskframe/fits/{_fingerprint(spark, folder, settings)}"
+        base = f"{checkpoint_root(spark)}/riskframe/fits/{_fingerprint(spark, folder, settings, read)}"
         if not reuse:
             base = scratch_path(spark, "fit")
-            _FITS.pop(("table", os.path.abspath(folder)), None)
+            _FITS.pop(("table", os.path.abspath(folder), read.__name__), None)
         fit = _load_fit(spark, base) if reuse else None
         if fit is None:
-            table = stored_train_table(spark, folder)
+            table = stored_train_table(spark, folder, read)
             fit = fit_model(table, scratch_path(spark, "model"), _feature_set(table, level), max_rounds=max_rounds,
-                            patience=patience, depth=depth)
+                            patience=patience, depth=depth, seed=seed)
             _store_fit(spark, fit, base)
         _FITS[key] = (fit, f"{base}/model")
     return _FITS[key]
 
 
-def train_model(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
-    """Train the default model from a folder's present tables and save it with its column roles at ``model_path``."""
-    load_mode(spark, folder, "train")
-    fit, _ = get_fit(spark, folder, reuse=False)
+def train_model(
+    spark: SparkSession, folder: str, model_path: str, seed: int = config.SEED, read: TableReader = read_table
+) -> DataFrame:
+    """Train the default model from a folder's present tables and save it with its column roles at ``model_path``.
+
+    ``seed`` drives the split and the fit.  ``read=read_csv_table`` takes a folder of headed CSV tables.
+    """
+    load_mode(spark, folder, "train", read)
+    fit, _ = get_fit(spark, folder, reuse=False, seed=seed, read=read)
     fit.model.save(model_path)
     auc, _ = validation_quality(fit)
     row = (fit.n_train, fit.n_valid, len(fit.model.roles.features), fit.best_round, auc)
@@ -199,14 +206,16 @@ def shap_summary(spark: SparkSession, folder: str) -> DataFrame:
     return explain.shap_summary(long, fit.model.roles.features)
 
 
-def score_applications(spark: SparkSession, folder: str, model_path: str, out_path: str) -> DataFrame:
+def score_applications(
+    spark: SparkSession, folder: str, model_path: str, out_path: str, read: TableReader = read_table
+) -> DataFrame:
     """Score every application of ``folder`` with the saved model; write a headed two-column CSV folder.
 
     Fails naming every missing input table.  The write replaces earlier output,
     so a rerun after a stop leaves no partial files behind.
     """
+    table = build_score_features(spark, folder, read)
     model = CreditModel.load(spark, model_path)
-    table = build_score_features(spark, folder)
     features.check_schema_match(model.roles.table_schema, table)
     scored = model.predict(table, "TARGET").select(config.KEY, "TARGET")
     scored.write.mode("overwrite").option("header", True).csv(out_path)

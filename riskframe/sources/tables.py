@@ -1,16 +1,23 @@
 """Load the input tables of a mode from a folder.
 
-Tables are Parquet, one ``<name>.parquet`` file or folder per table, under any
+Tables are Parquet, one ``<name>.parquet`` file or folder per table, or headed
+CSV, one ``<name>.csv`` each (``read=read_csv_table``), under any
 Hadoop-compatible URI.  A missing table is reported together with every other
 missing table in one error, so that a user fixes the input set in one go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe import config
+from riskframe.sources.csv import read_csv_text
+
+TableReader = Callable[[SparkSession, str, str], DataFrame]
 
 
 class MissingTablesError(FileNotFoundError):
@@ -34,13 +41,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def load_tables(spark: SparkSession, folder: str, names: tuple[str, ...] | list[str]) -> dict[str, DataFrame]:
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A headed CSV table with the types of its Parquet form; empty fields are missing, any other text stays as it is.
+
+    A value that its column's type can't hold raises an error when it is read.
+    """
+    raw = read_csv_text(spark, f"{folder.rstrip('/')}/{name}.csv")
+    return raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).cast(config.column_type(c)).alias(c) for c in raw.columns])
+
+
+def load_tables(
+    spark: SparkSession, folder: str, names: tuple[str, ...] | list[str], read: TableReader = read_table
+) -> dict[str, DataFrame]:
     """Read every named table; fail once, naming all that are missing."""
     found: dict[str, DataFrame] = {}
     missing: list[str] = []
     for name in names:
         try:
-            found[name] = read_table(spark, folder, name)
+            found[name] = read(spark, folder, name)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 missing.append(name)
@@ -56,13 +74,13 @@ def require_label(df: DataFrame, label: str = config.LABEL, table: str = "applic
         raise MissingLabelError(f"{table} has no {label} column")
 
 
-def load_mode(spark: SparkSession, folder: str, mode: str) -> dict[str, DataFrame]:
+def load_mode(spark: SparkSession, folder: str, mode: str, read: TableReader = read_table) -> dict[str, DataFrame]:
     """Load the tables of ``mode`` ('train' or 'predict') and check the label in train mode."""
     if mode == "train":
-        tables = load_tables(spark, folder, config.TRAIN_TABLES)
+        tables = load_tables(spark, folder, config.TRAIN_TABLES, read)
         require_label(tables["application_train"])
     elif mode == "predict":
-        tables = load_tables(spark, folder, config.PREDICT_TABLES)
+        tables = load_tables(spark, folder, config.PREDICT_TABLES, read)
     else:
         raise ValueError(f"unknown mode {mode!r}; expected 'train' or 'predict'")
     return tables
@@ -75,8 +93,6 @@ def dataset_load_check(spark: SparkSession, folder: str, mode: str = "train") ->
     The counts run as one Spark job over a union of per-table counts.
     """
     tables = load_mode(spark, folder, mode)
-    from pyspark.sql import functions as F
-
     parts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name, df in tables.items()
