@@ -7,14 +7,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import documents, stored, texts, word_hashes
 from riskframe.llm.quality import held_out
 
-END = np.uint64(1)
-SHIFT = 24
+END, START = np.uint64(1), np.uint64(2)
+DISCOUNT = 0.75
 
 
 def tokens(text: str) -> np.ndarray:
@@ -22,91 +22,96 @@ def tokens(text: str) -> np.ndarray:
     return np.r_[word_hashes(text.encode().lower()), END]
 
 
-def _counted(values: np.ndarray) -> pd.DataFrame:
-    found, times = np.unique(values, return_counts=True)
-    return pd.DataFrame({"item": found.view(np.int64), "n": times})
+def _before(found: np.ndarray) -> np.ndarray:
+    return np.r_[START, found[:-1]]
 
 
-def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pair_items(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One hash for each word pair; ``_pair_item`` gives the same for columns."""
+    return first ^ (second << np.uint64(1) | second >> np.uint64(63))
+
+
+def _pair_item() -> Column:
+    return F.col("first").bitwiseXOR(F.shiftleft("second", 1).bitwiseOR(F.shiftrightunsigned("second", 63)))
+
+
+def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if len(batch):
-            yield _counted(np.concatenate([tokens(t) for t in batch["text"]]))
+            found = [tokens(t) for t in batch["text"]]
+            first, second = np.concatenate([_before(f) for f in found]), np.concatenate(found)
+            _, at, times = np.unique(_pair_items(first, second), return_index=True, return_counts=True)
+            yield pd.DataFrame({"first": first[at].view(np.int64), "second": second[at].view(np.int64), "n": times})
+
+
+def _sorted(table: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    items = table["item"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(items)
+    return items[order], *(table[c].to_numpy(dtype=float)[order] for c in table.columns[1:])
+
+
+def _places(items: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in the sorted items, and whether it does."""
+    if not len(items):
+        return np.zeros(len(found), dtype=int), np.zeros(len(found), dtype=bool)
+    at = np.minimum(np.searchsorted(items, found), len(items) - 1)
+    return at, items[at] == found
 
 
 class BackoffAutomaton:
-    """States are the start, every frequent word, and the empty history.
+    """The part of the model that most steps need: frequent words as states, frequent word pairs as arcs.
 
-    A frequent word pair is an arc to the pair's second word, with its smoothed probability.  Any other word takes the
-    state's failure arc to the empty history, at the probability that the state's own arcs leave over.
+    Each token fails from its history to the empty one, at the probability that the history's own pairs leave over, and
+    takes the word's probability there; an arc adds what its pair is more likely than that.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.log_word = np.log10((self.counts + 0.1) / (total + 0.1 * (distinct + 1)))
-
-    def states(self, found: np.ndarray) -> np.ndarray:
-        """The state after each token; -1 is the empty history."""
-        if not len(self.words):
-            return np.full(len(found), -1)
-        at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[at] == found, at, -1)
-
-    def steps(self, after: np.ndarray) -> np.ndarray:
-        """The arc that each token asks for, or -1; the start's number follows those of the words."""
-        before = np.r_[len(self.words), after[:-1]]
-        return np.where((before >= 0) & (after >= 0), before << SHIFT | after, -1)
-
-    def connect(self, arcs: np.ndarray, counts: np.ndarray, discount: float = 0.75) -> None:
-        order = np.argsort(arcs)
-        self.arcs = arcs[order]
-        starts = self.counts[self.states(np.array([END]))[0]] if len(self.words) else 1
-        times = np.r_[self.counts, starts].astype(float)
-        source = self.arcs >> SHIFT
-        own = (counts[order] - discount) / times[source]
-        left = np.maximum(1 - np.bincount(source, own, minlength=len(times)), 1e-12)
-        self.log_arc = np.log10(own + left[source] * 10 ** self.log_word[self.arcs & (1 << SHIFT) - 1])
-        self.log_fail = np.log10(left)
-
-    def traverse(self, after: np.ndarray) -> float:
-        """Sum over one pass through a text, without the word probability of words that are not states."""
-        steps = self.steps(after)
-        at = np.minimum(np.searchsorted(self.arcs, steps), max(0, len(self.arcs) - 1))
-        hit = (self.arcs[at] == steps) & (steps >= 0) if len(self.arcs) else np.zeros(len(steps), dtype=bool)
-        before = np.r_[len(self.words), after[:-1]]
-        failed = self.log_fail[before[~hit & (before >= 0)]].sum() + self.log_word[after[~hit & (after >= 0)]].sum()
-        return float(self.log_arc[at[hit]].sum() + failed) if hit.any() else float(failed)
+    def __init__(self, words: pd.DataFrame, arcs: pd.DataFrame):
+        self.words, self.log_word, self.log_fail = _sorted(words)
+        self.arcs, self.log_gain = _sorted(arcs)
+
+    def traverse(self, found: np.ndarray) -> tuple[int, float, float, np.ndarray]:
+        """Tokens that are states, their word and path probabilities, and the words and pairs to look up elsewhere."""
+        word, known = _places(self.words, found)
+        start, trained = _places(self.words, np.array([START]))
+        steps = _pair_items(_before(found), found)
+        arc, hit = _places(self.arcs, steps)
+        base = self.log_word[word[known]].sum()
+        path = base + self.log_fail[word[known]].sum() + self.log_fail[start[trained]].sum() + self.log_gain[arc[hit]].sum()
+        return int(known.sum()), base, path, np.r_[found[~known], steps[~hit]]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, share: float = 1e-6) -> DataFrame:
-    """Log10 probability of each text under single words (``base_score``) and under the automaton (``score``).
+    """Log10 probability of each text under single words (``base_score``) and under word pairs (``score``).
 
-    All words of the training texts are counted.  Words and word pairs that make up at least ``share`` of its tokens
-    become states and arcs, so there are at most 1 / ``share`` of each; any other word is looked up by a join, so no
-    count is left out.  Missing and empty texts consist of the end alone; every row gives one row, repeated ones too.
-    Without training texts all words are unknown.
+    All words and word pairs of the training texts are counted, and all counts take part.  Those that make up at least
+    ``share`` of the tokens, at most 1 / ``share`` of each, are sent to every worker as an automaton; the others are
+    looked up by a join, so ``share`` has no effect on the scores.  Missing and empty texts consist of the end alone;
+    every row gives one row, repeated ones too.  Without training texts all words are unknown.
     """
     spark = docs.sparkSession
-    counts = texts(training).mapInPandas(_words, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(1.0, total * share)
-    states = counts.where(F.col("n") >= least).toPandas()
-    words, times = states["item"].to_numpy(dtype=np.int64).view(np.uint64), states["n"].to_numpy(dtype=np.int64)
-    model = BackoffAutomaton(words, times, total, distinct)
-    vocabulary = spark.sparkContext.broadcast(model)
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = vocabulary.value
-        for batch in batches:
-            if len(batch):
-                steps = np.concatenate([own.steps(own.states(tokens(t))) for t in batch["text"]])
-                yield _counted(steps[steps >= 0])
-
-    arcs = texts(training).mapInPandas(pairs, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
-    arcs = arcs.where(F.col("n") >= least).toPandas()
-    model = BackoffAutomaton(words, times, total, distinct)
-    model.connect(arcs["item"].to_numpy(dtype=np.int64), arcs["n"].to_numpy(dtype=np.int64))
+    pairs = texts(training).mapInPandas(_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    pairs = stored(pairs, "pairs")
+    words = pairs.groupBy(F.col("second").alias("item")).agg(F.sum("n").alias("n"))
+    histories = pairs.groupBy(F.col("first").alias("item")).agg(F.sum("n").alias("times"), F.count(F.lit(1)).alias("followers"))
+    words = stored(words.join(histories, "item", "full"), "words")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    least, mass = max(1.0, total * share), total + 0.1 * (distinct + 1)
+    unknown = float(np.log10(0.1 / mass))
+
+    fail = F.coalesce(F.log10(DISCOUNT * F.col("followers") / F.col("times")), F.lit(0.0))
+    log_word = F.coalesce(F.log10((F.col("n") + 0.1) / mass), F.lit(0.0))
+    ends = F.col("item").isin(int(START), int(END))
+    frequent = ends | (F.col("n") >= least)
+    gain = F.log10(1 + (F.col("n") - DISCOUNT) / (DISCOUNT * F.col("followers") * (F.col("n_second") + 0.1) / mass))
+    gains = (
+        pairs.join(words.select(F.col("item").alias("first"), "followers"), "first")
+        .join(words.select(F.col("item").alias("second"), F.col("n").alias("n_second")), "second")
+        .select(_pair_item().alias("item"), "n", gain.alias("gain"))
+    )
+    gains = stored(gains, "gains")
+    model = BackoffAutomaton(
+        words.where(frequent).select("item", log_word, fail).toPandas(), gains.where(F.col("n") >= least).select("item", "gain").toPandas()
+    )
     automaton = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,24 +121,24 @@ def score_texts(docs: DataFrame, training: DataFrame, share: float = 1e-6) -> Da
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = tokens(text)
-                after = own.states(found)
-                known = after >= 0
-                base = own.log_word[after[known]].sum()
-                rows.append((row, doc_id, len(found), known.sum(), base, own.traverse(after), found[~known].view(np.int64)))
+                known, base, path, rare = own.traverse(found)
+                more = unknown * (len(found) - known)
+                rows.append((row, doc_id, len(found), known, base + more, path + more, rare.view(np.int64)))
                 row += 1
             yield pd.DataFrame(rows, columns=["row", "doc_id", "n_tokens", "n_known", "base", "path", "rare"])
 
     schema = "row long, doc_id long, n_tokens long, n_known long, base double, path double, rare array<long>"
     scored = stored(texts(docs).mapInPandas(score, schema), "scores")
-    each = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total + 0.1 * (distinct + 1)))
+    rare_words = words.where(~ends & (F.col("n") < least)).select("item", (log_word - unknown).alias("word"), fail.alias("step"))
+    rare_pairs = gains.where(F.col("n") < least).select("item", F.lit(None).cast("double").alias("word"), F.col("gain").alias("step"))
     rare = (
-        scored.select("row", F.explode("rare").alias("item")).join(counts.where(F.col("n") < least), "item", "left")
-        .groupBy("row").agg(F.sum(each).alias("more"), F.count("n").alias("seen"))
+        scored.select("row", F.explode("rare").alias("item")).join(rare_words.union(rare_pairs), "item")
+        .groupBy("row").agg(F.sum("word").alias("word"), F.sum("step").alias("step"), F.count("word").alias("seen"))
     )
-    more = F.coalesce("more", F.lit(0.0))
+    word, step = F.coalesce("word", F.lit(0.0)), F.coalesce("step", F.lit(0.0))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("path") + more).alias("score"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + word).alias("base_score"), (F.col("path") + word + step).alias("score"),
     )
 
 
