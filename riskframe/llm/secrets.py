@@ -82,21 +82,30 @@ def _unpacked(text: str, start: np.ndarray, end: np.ndarray, largest: int) -> It
             yield plain, start[m.start() + 4 * at // 3], end[last]
 
 
+def _place(text: str, start: np.ndarray, end: np.ndarray) -> bytes:
+    """Short key of a text together with the ranges it came from."""
+    key = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16)
+    key.update(np.ascontiguousarray(start))
+    key.update(np.ascontiguousarray(end))
+    return key.digest()
+
+
 def hidden_spans(text: str, largest: int = 1 << 26) -> set[Span]:
     """Secrets found in decoded layers, as ranges of the text that they came from.
 
-    A worklist unwraps every layer until no new text appears; texts seen before are not unwrapped again, which also ends
-    cycles.  One compressed run is unpacked to at most ``largest`` characters, which bounds memory.
+    A worklist unwraps every layer until nothing new appears.  A text that was seen before at the same place is not
+    unwrapped again, which also ends cycles; equal texts at other places are.  One compressed run is unpacked to at most
+    ``largest`` characters, which bounds memory.
     """
     found: set[Span] = set()
     place = np.arange(len(text) + 1) if ESCAPED.search(text) or BASE64.search(text) else None
     work = [] if place is None else [(text, place[:-1], place[1:])]
-    seen = {text}
+    seen = {_place(*layer) for layer in work}
     while work:
         layer = work.pop()
         for plain, start, end in (*_unescaped(*layer), *_unpacked(*layer, largest)):
-            if plain and plain not in seen:
-                seen.add(plain)
+            if plain and (key := _place(plain, start, end)) not in seen:
+                seen.add(key)
                 found |= {(int(start[a]), int(end[b - 1]), kind) for a, b, kind in secret_spans(plain)}
                 work.append((plain, start, end))
     return found
