@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -23,6 +24,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+#: Characters that stand in no secret, escape or base64 run, so that a text can be cut after them.
+APART = ",;()<>[]{}!?|*&#$@~^`\0"
 
 Span = tuple[int, int, str]
 
@@ -54,60 +58,120 @@ def _unescaped(text: str, start: np.ndarray, end: np.ndarray) -> Iterator[tuple]
         yield "".join([*parts, text[at:]]), np.concatenate([*starts, start[at:]]), np.concatenate([*ends, end[at:]])
 
 
-def _unpacked(text: str, start: np.ndarray, end: np.ndarray, largest: int) -> Iterator[tuple]:
-    """Readable texts inside base64 runs, compressed or not."""
+def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Ranges of base64: every run by itself, and those on consecutive lines of full width, with the last line, as one."""
+    inside = 0
     for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+        yield [m.span()]
+        if m.start() < inside:
+            continue
+        lines, width = [m.span()], 0
+        while text[lines[-1][1] - 1] != "=" and (after := NEXT_LINE.match(text, lines[-1][1])):
+            size = after.end(1) - after.start(1)
+            width = width or max(size, m.end() - m.start())
+            if size > width:
+                break
+            lines.append(after.span(1))
+            if size < width:
+                break
+        if len(lines) > 1:
+            yield lines
+            if m.end() - m.start() == width:
+                inside = lines[-1][1]
+
+
+def _inflated(data: bytes, size: int) -> Iterator[str]:
+    """The whole text of a compressed stream, in parts of about ``size`` bytes.
+
+    A part ends only where no secret or encoded run can reach across, and grows until there is such a place.  What comes
+    before damaged data still counts.
+    """
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    held: list[str] = []
+    try:
+        while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+            stream = zlib.decompressobj(47)
+            while not stream.eof and (part := stream.decompress(data, size)):
+                data = stream.unconsumed_tail
+                plain = decoder.decode(part)
+                cut = 1 + max(map(plain.rfind, APART)) if len(part) == size else 0
+                if cut:
+                    yield "".join([*held, plain[:cut]])
+                    held = []
+                held.append(plain[cut:])
+            data = stream.unused_data
+    except (UnicodeDecodeError, zlib.error):
+        if not held:
+            raise
+    yield "".join(held)
+
+
+def _unpacked(text: str, start: np.ndarray, end: np.ndarray, size: int) -> Iterator[tuple]:
+    """Readable texts inside base64 runs, compressed or not."""
+    for lines in _runs(text):
+        body = "".join(text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:
             continue
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
         except binascii.Error:
             continue
-        packed = data[:2] == b"\x1f\x8b" or data[0] == 0x78
-        if packed:
+        first, last = start[lines[0][0]], end[lines[-1][1] - 1]
+        if data[:2] == b"\x1f\x8b" or data[0] == 0x78:
             try:
-                data = zlib.decompressobj(47).decompress(data, largest)
+                for plain in _inflated(data, size):
+                    yield plain, np.broadcast_to(first, len(plain)), np.broadcast_to(last, len(plain))
+                continue
+            except UnicodeDecodeError:
+                continue
             except zlib.error:
-                packed = False
+                pass
         try:
             plain = data.decode()
         except UnicodeDecodeError:
             continue
-        if packed or len(plain) != len(data):
-            yield plain, np.full(len(plain), start[m.start()]), np.full(len(plain), end[m.end() - 1])
+        if len(plain) != len(data):
+            yield plain, np.full(len(plain), first), np.full(len(plain), last)
         else:
             at = np.arange(len(plain))
-            last = np.minimum(m.start() + -(-4 * (at + 1) // 3), m.end()) - 1
-            yield plain, start[m.start() + 4 * at // 3], end[last]
+            place = np.concatenate([np.arange(a, b) for a, b in lines])
+            yield plain, start[place[4 * at // 3]], end[place[np.minimum(-(-4 * (at + 1) // 3), len(place)) - 1]]
 
 
 def _place(text: str, start: np.ndarray, end: np.ndarray) -> bytes:
     """Short key of a text together with the ranges it came from."""
     key = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16)
-    key.update(np.ascontiguousarray(start))
-    key.update(np.ascontiguousarray(end))
+    for place in (start, end):
+        key.update(np.ascontiguousarray(place if place.strides[0] else place[:1]))
     return key.digest()
 
 
-def hidden_spans(text: str, largest: int = 1 << 26) -> set[Span]:
+def hidden_spans(text: str, size: int = 1 << 22) -> set[Span]:
     """Secrets found in decoded layers, as ranges of the text that they came from.
 
-    A worklist unwraps every layer until nothing new appears.  A text that was seen before at the same place is not
-    unwrapped again, which also ends cycles; equal texts at other places are.  One compressed run is unpacked to at most
-    ``largest`` characters, which bounds memory.
+    Every layer is unwrapped until nothing new appears, the innermost first.  A text that was seen before at the same
+    place is not unwrapped again, which also ends cycles; equal texts at other places are.  Compressed runs are read to
+    their end in parts of about ``size`` bytes, which bounds memory.
     """
     found: set[Span] = set()
-    place = np.arange(len(text) + 1) if ESCAPED.search(text) or BASE64.search(text) else None
-    work = [] if place is None else [(text, place[:-1], place[1:])]
-    seen = {_place(*layer) for layer in work}
+    if not (ESCAPED.search(text) or BASE64.search(text)):
+        return found
+
+    def inner(*layer) -> Iterator[tuple]:
+        yield from _unescaped(*layer)
+        yield from _unpacked(*layer, size)
+
+    place = np.arange(len(text) + 1)
+    work = [inner(text, place[:-1], place[1:])]
+    seen = {_place(text, place[:-1], place[1:])}
     while work:
-        layer = work.pop()
-        for plain, start, end in (*_unescaped(*layer), *_unpacked(*layer, largest)):
-            if plain and (key := _place(plain, start, end)) not in seen:
-                seen.add(key)
-                found |= {(int(start[a]), int(end[b - 1]), kind) for a, b, kind in secret_spans(plain)}
-                work.append((plain, start, end))
+        plain, start, end = next(work[-1], (None, None, None))
+        if plain is None:
+            work.pop()
+        elif plain and (key := _place(plain, start, end)) not in seen:
+            seen.add(key)
+            found |= {(int(start[a]), int(end[b - 1]), kind) for a, b, kind in secret_spans(plain)}
+            work.append(inner(plain, start, end))
     return found
 
 
