@@ -10,8 +10,11 @@ from riskframe.llm.common import documents
 #: Phrases that are counted wherever they stand, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: A text without any of these strings holds no license.
-KEYWORDS = ("licen", "copyright", "copyleft", "spdx", "cc", "public domain", "warranty", "redistribut", "gpl", "permission", "all rights")
+#: Every match of a rule holds one of these strings, so a text without any of them holds no license.
+KEYWORDS = (
+    "licen", "gpl", "gfdl", "apache", "cc", "creative", "attribution", "permission", "bsd", "advertising", "endorse", "redistribut", "mpl", "epl",
+    "cddl", "eupl", "warranty", "wtfpl", "odbl", "public domain", "commons", "rail", "proprietary", "unauthorized", "all rights",
+)
 
 #: Label and pattern over words with one space between them.  At one place the first rule that matches wins, and whatever
 #: else lies inside its match is suppressed, so longer and more specific signatures come first.
