@@ -1,4 +1,4 @@
-"""License scan: ordered signature rules over normalised words."""
+"""License scan: signature rules with priorities over normalised words."""
 
 from __future__ import annotations
 
@@ -6,90 +6,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.common import documents
+from riskframe.llm.license_rules import gate_words, signature_rules
 
 #: Phrases that are counted wherever they stand, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Every match of a rule holds one of these strings, so a text without any of them holds no license.
-KEYWORDS = (
-    "licen", "gpl", "gfdl", "apache", "cc", "creative", "attribution", "permission", "bsd", "advertising", "endorse", "redistribut", "mpl", "epl",
-    "cddl", "eupl", "warranty", "wtfpl", "odbl", "public domain", "commons", "rail", "proprietary", "unauthorized", "all rights",
-)
-
-#: Label and pattern over words with one space between them.  At one place the first rule that matches wins, and whatever
-#: else lies inside its match is suppressed, so longer and more specific signatures come first.
-RULES = (
-    ("agpl-3.0", r"gnu affero general public license(?: as published by the free software foundation)?(?: either)? v(?:ersion)? ?3(?: 0)?"),
-    ("agpl", r"gnu affero general public license|affero gpl|agpl(?: ?v?[0-9])?"),
-    ("lgpl-2.1", r"gnu (?:lesser|library) general public license(?: as published by the free software foundation)?(?: either)? v(?:ersion)? ?2 1|lgpl ?v?2 1"),
-    ("lgpl-3.0", r"gnu (?:lesser|library) general public license(?: as published by the free software foundation)?(?: either)? v(?:ersion)? ?3(?: 0)?|lgpl ?v?3(?: 0)?"),
-    ("lgpl", r"gnu (?:lesser|library) general public license|lesser gpl|lgpl"),
-    ("gfdl", r"gnu free documentation license|gfdl(?: ?v?1 [123])?"),
-    ("gpl-2.0", r"gnu general public license(?: as published by the free software foundation)?(?: either)? v(?:ersion)? ?2(?: 0)?|gpl ?v?2(?: 0)?"),
-    ("gpl-3.0", r"gnu general public license(?: as published by the free software foundation)?(?: either)? v(?:ersion)? ?3(?: 0)?|gpl ?v?3(?: 0)?"),
-    ("gpl", r"gnu general public license|gnu gpl|licensed under the gpl|spdx license identifier gpl"),
-    ("apache-2.0", r"apache license v(?:ersion)? ?2(?: 0)?|apache 2 0|www apache org licenses license 2 0"),
-    ("apache-1.1", r"apache (?:software )?license v(?:ersion)? ?1 1|apache 1 1"),
-    ("apache", r"apache (?:software )?license"),
-    ("cc0", r"cc0(?: 1 0)?|creative commons zero|cc zero"),
-    ("cc-by-nc-nd", r"cc by nc nd(?: [1-4] 0)?|(?:creative commons )?attribution non ?commercial no ?deriv(?:ative)?s?"),
-    ("cc-by-nc-sa", r"cc by nc sa(?: [1-4] 0)?|(?:creative commons )?attribution non ?commercial share ?alike"),
-    ("cc-by-nc", r"cc by nc(?: [1-4] 0)?|(?:creative commons )?attribution non ?commercial"),
-    ("cc-by-nd", r"cc by nd(?: [1-4] 0)?|creative commons attribution no ?deriv(?:ative)?s?"),
-    ("cc-by-sa", r"cc by sa(?: [1-4] 0)?|creative commons attribution share ?alike"),
-    ("cc-by", r"cc by(?: [1-4] 0)?|creative commons attribution"),
-    ("creative-commons", r"creative commons(?: license)?|creativecommons org licenses"),
-    ("mit", r"mit license|licensed under (?:the )?mit|spdx license identifier mit|permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", r"isc license|permission to use copy modify and or distribute this software for any purpose"),
-    ("bsd-4-clause", r"bsd 4 clause|original bsd license|all advertising materials mentioning features"),
-    ("bsd-3-clause", r"bsd 3 clause|(?:new|modified|revised) bsd license|neither the name of [^ ]+(?: [^ ]+){0,9} may be used to endorse"),
-    ("bsd-2-clause", r"bsd 2 clause|simplified bsd license|freebsd license"),
-    ("0bsd", r"0bsd|zero clause bsd"),
-    ("bsd", r"bsd license|redistribution and use in source and binary forms"),
-    ("mpl-2.0", r"mozilla public license v(?:ersion)? ?2(?: 0)?|mpl 2 0"),
-    ("mpl-1.1", r"mozilla public license v(?:ersion)? ?1 1|mpl 1 1"),
-    ("mpl", r"mozilla public license"),
-    ("epl-2.0", r"eclipse public license(?: v(?:ersion)?)? ?2(?: 0)?|epl 2 0"),
-    ("epl-1.0", r"eclipse public license(?: v(?:ersion)?)? ?1(?: 0)?|epl 1 0"),
-    ("epl", r"eclipse public license"),
-    ("cddl", r"common development and distribution license|cddl(?: 1 [01])?"),
-    ("eupl", r"european union public licen[cs]e|eupl(?: 1 [012])?"),
-    ("cpl", r"common public license"),
-    ("artistic-2.0", r"artistic license 2 0"),
-    ("artistic", r"artistic license"),
-    ("python", r"python software foundation license|psf license"),
-    ("boost", r"boost software license"),
-    ("zlib", r"zlib(?: libpng)? license|this software is provided as is without any express or implied warranty in no event will the authors"),
-    ("unlicense", r"the unlicense|unlicense org|this is free and unencumbered software released into the public domain"),
-    ("wtfpl", r"wtfpl|do what the fuck you want to public license"),
-    ("ofl", r"sil open font license|open font license"),
-    ("odbl", r"open database license|odbl"),
-    ("pddl", r"public domain dedication and license"),
-    ("public-domain", r"(?:released |dedicated |placed )?(?:in|into|to) the public domain|public domain (?:work|dedication|mark)"),
-    ("postgresql", r"postgresql license"),
-    ("php", r"php license"),
-    ("openssl", r"openssl license"),
-    ("ms-pl", r"microsoft public license"),
-    ("ms-rl", r"microsoft reciprocal license"),
-    ("bsl", r"business source license"),
-    ("sspl", r"server side public license"),
-    ("elastic", r"elastic license(?: 2 0)?"),
-    ("commons-clause", r"commons clause"),
-    ("openrail", r"(?:big ?science |creative ml )?open ?rail(?: [ms])?(?: license)?"),
-    ("proprietary", r"proprietary and confidential|unauthorized copying of this (?:file|document) is (?:strictly )?prohibited"),
-    ("all-rights-reserved", r"all rights reserved"),
-)
-
-
-def _spaced(pattern: str) -> str:
-    """Words in the scanned text have two spaces between them, so that neighbours never share one."""
-    return pattern.replace("[^ ]", "\0").replace(" ?", "(?:  )?").replace(" ", "  ").replace("(?:    )?", "(?:  )?").replace("\0", "[^ ]")
+RULES = signature_rules()
 
 
 def _n_words(text: Column) -> Column:
     return ((F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))) / 2).cast("long")
 
 
+def _signature_labels(text: Column) -> Column:
+    """Labels of all rules that match, without matches that lie inside one of higher priority."""
+    keywords, patterns, labels = (F.split(F.lit("\n".join(column)), "\n") for column in (
+        [r.keyword for r in RULES], [f"(?<= )(?:{r.pattern})(?= )" for r in RULES], [r.label for r in RULES],
+    ))
+
+    def places(rank: Column) -> Column:
+        pattern = F.get(patterns, rank)
+        matches = F.regexp_extract_all(text, pattern, F.lit(0))
+        pieces = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")))
+
+        def add(done: Column, piece: Column) -> Column:
+            start = done["at"] + piece["gap"]
+            end = start + F.coalesce(piece["size"], F.lit(0))
+            match = F.struct(rank.alias("rank"), start.alias("start"), end.alias("end"))
+            return F.struct(end.alias("at"), F.when(piece["size"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(match))).alias("found"))
+
+        none = F.array().cast("array<struct<rank:int,start:int,end:int>>")
+        return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
+
+    def kept(found: Column) -> Column:
+        def inside(m: Column) -> Column:
+            return F.exists(found, lambda o: (o["rank"] < m["rank"]) & (o["start"] <= m["start"]) & (o["end"] >= m["end"]))
+
+        return F.array_distinct(F.transform(F.filter(found, lambda m: ~inside(m)), lambda m: F.get(labels, m["rank"])))
+
+    present = F.filter(F.sequence(F.lit(0), F.lit(len(RULES) - 1)), lambda i: F.contains(text, F.get(keywords, i)))
+    return F.flatten(F.transform(F.array(F.flatten(F.transform(present, places))), kept))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """License phrases and signatures in every text.
 
@@ -114,20 +72,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<label:string,n:long,first:long,last:long>>")
     found = F.when(any_phrase, F.filter(F.array(*places), lambda p: p.isNotNull())).otherwise(none)
     gate = F.lit(False)
-    for word in KEYWORDS:
-        gate = gate | F.contains(text, F.lit(word.replace(" ", "  ")))
-    signature = "(?<= )(" + "|".join(f"(?:{_spaced(p)})" for _, p in RULES) + ")(?= )"
-    matches = F.when(gate, F.array_distinct(F.regexp_extract_all(text, F.lit(signature), F.lit(1)))).otherwise(F.array().cast("array<string>"))
-    rows = rows.select("doc_id", "n_words", found.alias("places"), matches.alias("matches"))
-
-    def label(match: Column) -> Column:
-        out = F.lit(None).cast("string")
-        for name, pattern in reversed(RULES):
-            out = F.when(match.rlike(f"^(?:{_spaced(pattern)})$"), name).otherwise(out)
-        return out
-
+    for word in gate_words(RULES):
+        gate = gate | F.contains(text, F.lit(word))
+    american = F.replace(text, F.lit("licence"), F.lit("license"))
+    rows = rows.select("doc_id", "n_words", found.alias("places"), F.when(gate, american).alias("signed"))
+    more = F.when(F.col("signed").isNotNull(), _signature_labels(F.col("signed"))).otherwise(F.array().cast("array<string>"))
     base = F.array_distinct(F.transform("places", lambda p: p["label"]))
-    rows = rows.select("*", base.alias("base"), F.when(F.size("matches") > 0, F.transform("matches", label)).otherwise(F.col("matches")).alias("more"))
+    rows = rows.select("*", base.alias("base"), more.alias("more"))
     both = F.array_distinct(F.concat("base", "more"))
     return rows.select(
         "doc_id", "n_words", F.aggregate("places", F.lit(0).cast("long"), lambda a, p: a + p["n"]).alias("n_base"),
