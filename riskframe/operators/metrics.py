@@ -23,6 +23,11 @@ RANGES = 64
 EPS = 1e-15
 
 
+def _pairs(pos: Column, neg: Column) -> Column:
+    """Number of pairs; beyond a few billion rows it outgrows 64 bits."""
+    return pos.cast("decimal(19,0)") * neg.cast("decimal(19,0)")
+
+
 def _bounds(per_score: DataFrame, group: str, ranges: int) -> DataFrame:
     qs = [i / ranges for i in range(1, ranges)]
     return per_score.groupBy(group).agg(F.percentile_approx("s", qs, 10 * ranges).alias("bounds"))
@@ -51,11 +56,11 @@ def auc_by_group(df: DataFrame, group: str, score: str, label: str, ranges: int
         "neg",
         (F.col("neg_before_range") + F.coalesce(F.sum("neg").over(wr), F.lit(0))).alias("neg_below"),
     )
-    twice = F.col("pos") * (F.lit(2) * F.col("neg_below") + F.col("neg"))
+    twice = _pairs(F.col("pos"), F.lit(2) * F.col("neg_below") + F.col("neg"))
     agg = scored.groupBy("g").agg(
         F.sum(twice).alias("twice_num"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("twice_num") / (F.lit(2.0) * F.col("n_pos") * F.col("n_neg")))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("twice_num").cast("double") / (F.lit(2.0) * F.col("n_pos") * F.col("n_neg")))
     return agg.select(
         F.col("g").alias(group),
         (F.col("n_pos") + F.col("n_neg")).cast("bigint").alias("n"),
@@ -124,11 +129,11 @@ def binned_auc(df: DataFrame, columns: Sequence[str], label: str, bins: int = 40
         .agg(F.sum("y").alias("pos"), (F.count(F.lit(1)) - F.sum("y")).alias("neg"))
     )
     w = Window.partitionBy("column_name").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    twice = F.col("pos") * (F.lit(2) * F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.col("neg"))
+    twice = _pairs(F.col("pos"), F.lit(2) * F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.col("neg"))
     agg = by_bin.select("column_name", "pos", "neg", twice.alias("t")).groupBy("column_name").agg(
         F.sum("t").alias("t"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("t") / (F.lit(2.0) * F.col("n_pos") * F.col("n_neg")))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("t").cast("double") / (F.lit(2.0) * F.col("n_pos") * F.col("n_neg")))
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
     return (
         names.join(agg, "column_name", "left")

@@ -48,8 +48,8 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def missing_gap(train: DataFrame, test: DataFrame, exclude: Sequence[str] = ("TARGET",)) -> DataFrame:
     """Per column of ``test``: the missing share in each table and their difference (test minus train)."""
     cols = [c for c in test.columns if c not in exclude]
-    a = na_counts(train.select(*cols)).select("column_name", "position", (F.col("na_count") * 100.0 / F.col("n_rows")).alias("train_na_pct"))
-    b = na_counts(test.select(*cols)).select("column_name", (F.col("na_count") * 100.0 / F.col("n_rows")).alias("test_na_pct"))
+    a = na_counts(train.select(*cols)).select("column_name", "position", F.try_divide(F.col("na_count") * 100.0, F.col("n_rows")).alias("train_na_pct"))
+    b = na_counts(test.select(*cols)).select("column_name", F.try_divide(F.col("na_count") * 100.0, F.col("n_rows")).alias("test_na_pct"))
     return (
         a.join(b, "column_name")
         .orderBy("position")

@@ -1,15 +1,12 @@
-"""Target statistics for categorical columns, without leaking a row's own label.
-
-Counts of rows and positives are aggregated once per (column, level, fold) from
-a long form of the categoricals (map-side partial aggregation collapses it to
-at most levels x folds rows per task).  A training row is encoded from the
-other folds only: ``(pos_other + a * prior) / (n_other + a)``.  Validation and
-scoring rows use all training rows; a level never seen in training gets the
-prior.  The fold of a row is a seeded hash of its key, so the encoding does not
-depend on row order or partitioning.
-
-The lookup tables have one row per (column, level[, fold]); they are joined to
-the rows with a broadcast only after their size is checked.
+"""Ordered target statistics: categories as default rates that never use a row's own label.
+
+Training rows stand in one random order, which depends only on a seed and the
+keys.  A row's category becomes the smoothed default rate of the training rows
+of that category before it; validation rows and new applications use all
+training rows.  The order is cut into stretches of about ``STRETCH_ROWS`` rows.
+Counts per category and stretch give what lies before a stretch, and a window
+inside the stretch does the rest, so no task holds a whole category, however
+common it is.
 """
 
 from __future__ import annotations
@@ -17,92 +14,112 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import config
-from riskframe.operators.joins import join_checked
+from riskframe.operators.joins import join_lookups
 
-FOLDS = 5
-SMOOTHING = 20.0
+STRETCH_ROWS = 20_000
+PRIOR = 0.5
+VALID = "is_valid"
 
 
-@dataclass
-class TargetEncoding:
-    columns: tuple[str, ...]
-    prior: float
-    levels: DataFrame  # column, level, n, pos (all training rows)
-    fold_levels: DataFrame | None  # column, level, fold, n, pos (training rows only)
-    smoothing: float = SMOOTHING
-    folds: int = FOLDS
-    seed: int = config.SEED
-    key: str = config.KEY
-
-    def fold_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.lit(self.seed + 1), F.col(self.key)), F.lit(self.folds)).cast("int")
-
-    def _value(self, n: F.Column, pos: F.Column) -> F.Column:
-        a = F.lit(self.smoothing)
-        return (pos + a * F.lit(self.prior)) / (n + a)
-
-    def transform(self, df: DataFrame, out_of_fold: bool = False) -> DataFrame:
-        """Replace each categorical by its encoded double; other columns unchanged, order kept."""
-        out = df.withColumn("_fold", self.fold_of()) if out_of_fold else df
-        for c in self.columns:
-            lv = self.levels.where(F.col("column") == c).select(
-                F.col("level").alias(f"_lv_{c}"), F.col("n").alias("_n_all"), F.col("pos").alias("_p_all")
-            )
-            out = join_checked(out, lv, F.col(c) == F.col(f"_lv_{c}"), "left")
-            if out_of_fold:
-                fl = self.fold_levels.where(F.col("column") == c).select(
-                    F.col("level").alias(f"_fl_{c}"), F.col("fold").alias("_f"), F.col("n").alias("_n_f"), F.col("pos").alias("_p_f")
-                )
-                out = join_checked(out, fl, (F.col(c) == F.col(f"_fl_{c}")) & (F.col("_fold") == F.col("_f")), "left")
-                n = F.coalesce(F.col("_n_all"), F.lit(0)) - F.coalesce(F.col("_n_f"), F.lit(0))
-                p = F.coalesce(F.col("_p_all"), F.lit(0)) - F.coalesce(F.col("_p_f"), F.lit(0))
-                out = out.withColumn(c, self._value(n.cast("double"), p.cast("double"))).drop(f"_fl_{c}", "_f", "_n_f", "_p_f")
-            else:
-                n = F.coalesce(F.col("_n_all"), F.lit(0)).cast("double")
-                p = F.coalesce(F.col("_p_all"), F.lit(0)).cast("double")
-                out = out.withColumn(c, self._value(n, p))
-            out = out.drop(f"_lv_{c}", "_n_all", "_p_all")
-        if out_of_fold:
-            out = out.drop("_fold")
-        return out.select(*df.columns)
+def _value(defaults: Column, seen: Column) -> Column:
+    return (defaults + F.lit(PRIOR)) / (seen + 1)
 
-    def save(self, path: str) -> None:
-        self.levels.write.mode("overwrite").parquet(f"{path}/levels")
 
-    @classmethod
-    def load(cls, spark, path: str, columns: Sequence[str], prior: float, smoothing: float, key: str) -> "TargetEncoding":
-        return cls(tuple(columns), prior, spark.read.parquet(f"{path}/levels"), None, smoothing, key=key)
+def _level(column: str) -> Column:
+    """A categorical's exact text; a missing one is a level of its own."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(config.MISSING_TOKEN))
 
 
-def fit_target_encoding(
-    train: DataFrame,
-    columns: Sequence[str],
-    label: str = config.LABEL,
+def _levels(columns: Sequence[str], held: Sequence[str]) -> Column:
+    """One (column_name, level) pair per categorical, whose text stands in the column of ``held`` at its place."""
+    return F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _level(h).alias("level")) for c, h in zip(columns, held, strict=True)]))
+
+
+def ordered_statistics(
+    split: DataFrame,
+    columns: Sequence[str] = config.CATEGORICALS,
     key: str = config.KEY,
-    folds: int = FOLDS,
-    smoothing: float = SMOOTHING,
+    label: str = config.LABEL,
     seed: int = config.SEED,
-) -> TargetEncoding:
-    """Aggregate (column, level, fold) label counts once and return the encoder."""
-    enc = TargetEncoding(tuple(columns), 0.0, None, None, smoothing, folds, seed, key)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level")) for c in columns])
-    long = train.select(enc.fold_of().alias("fold"), F.col(label).cast("long").alias("y"), F.inline(pairs))
-    fold_levels = long.groupBy("column", "level", "fold").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos")).persist()
-    levels = fold_levels.groupBy("column", "level").agg(F.sum("n").alias("n"), F.sum("pos").alias("pos")).persist()
-    prior = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    enc.prior = float(prior)
-    enc.levels = levels
-    enc.fold_levels = fold_levels
-    return enc
-
-
-def encode_categoricals_report(train: DataFrame, enc: TargetEncoding) -> DataFrame:
-    """(column, level, n, pos, value): the full-data encoding of every training level."""
-    a = F.lit(enc.smoothing)
-    return enc.levels.select(
-        "column", "level", "n", "pos", ((F.col("pos") + a * F.lit(enc.prior)) / (F.col("n") + a)).alias("value")
+) -> DataFrame:
+    """Key, ``column_name``, ``is_valid``, ``position``, ``n_seen`` and ``value`` for every row of ``split`` and categorical.
+
+    ``split`` has a boolean ``is_valid``; only other rows have a position and lend their labels.  A missing label counts
+    as no default.
+    """
+    stretches = max(1, split.count() // STRETCH_ROWS)
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), F.col(key)), 11)
+    held = [f"level {i}" for i in range(len(columns))]
+    rows = split.select(
+        F.col(key).alias("key"), VALID, F.when(~F.col(VALID), 1).otherwise(0).alias("counts"),
+        F.when(~F.col(VALID) & (F.col(label) == 1), 1).otherwise(0).alias("defaults"),
+        drawn.alias("drawn"), F.floor(drawn / 2.0**53 * stretches).alias("stretch"), *[F.col(c).alias(h) for c, h in zip(columns, held, strict=True)],
+    )
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # over one row per stretch
+    starts = rows.groupBy("stretch").agg(F.sum("counts").alias("n")).select("stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy("stretch").orderBy("drawn", "key").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.join(starts, "stretch").withColumn("position", F.when(~F.col(VALID), F.col("start") + F.sum("counts").over(within)))
+    long = placed.select("key", VALID, "counts", "defaults", "stretch", "position", _levels(columns, held))
+    level = Window.partitionBy("column_name", "level")
+    earlier = level.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    cells = long.groupBy("column_name", "level", "stretch").agg(F.sum("counts").alias("n"), F.sum("defaults").alias("d"))
+    cells = cells.select(
+        "column_name", "level", "stretch", F.sum("n").over(level).alias("n_all"), F.sum("d").over(level).alias("d_all"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"), F.coalesce(F.sum("d").over(earlier), F.lit(0)).alias("d_before"),
     )
+    inside = Window.partitionBy("column_name", "level", "stretch").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+
+    def seen(part: str, name: str) -> Column:
+        return F.when(F.col(VALID), F.col(f"{part}_all")).otherwise(F.col(f"{part}_before") + F.coalesce(F.sum(name).over(inside), F.lit(0)))
+
+    counted = long.join(cells, ["column_name", "level", "stretch"]).withColumns({"n_seen": seen("n", "counts"), "d_seen": seen("d", "defaults")})
+    return counted.select(F.col("key").alias(key), "column_name", VALID, "position", "n_seen", _value(F.col("d_seen"), F.col("n_seen")).alias("value"))
+
+
+def level_statistics(train: DataFrame, columns: Sequence[str] = config.CATEGORICALS, label: str = config.LABEL) -> DataFrame:
+    """``column_name``, ``level``, its training rows ``n``, their defaults ``d`` and ``value``: what new applications get."""
+    long = train.select((F.col(label) == 1).cast("long").alias("default"), _levels(columns, columns))
+    counts = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("default"), F.lit(0)).alias("d"))
+    return counts.withColumn("value", _value(F.col("d"), F.col("n")))
+
+
+@dataclass
+class CategoryEncoding:
+    columns: tuple[str, ...]
+    levels: DataFrame
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: Sequence[str], label: str, path: str) -> "CategoryEncoding":
+        """Write each level's final statistics to ``path`` and encode with them."""
+        level_statistics(train, columns, label).write.parquet(path)
+        return cls.load(train.sparkSession, path, columns)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "CategoryEncoding":
+        return cls(tuple(columns), spark.read.parquet(path))
+
+    def save(self, path: str) -> None:
+        self.levels.write.mode("overwrite").parquet(path)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Replace each categorical by the value of its level, 0.5 for a level unseen in training; column order kept."""
+        if not self.columns:
+            return df
+        named = [self.levels.where(F.col("column_name") == c).select(F.col("level").alias(f"level of {c}"), F.col("value").alias(f"value of {c}"))
+                 for c in self.columns]
+        conditions = [_level(c) == F.col(f"level of {c}") for c in self.columns]
+        out = join_lookups(df, named, conditions, self.levels)
+        values = {c: F.coalesce(f"value of {c}", F.lit(PRIOR)) for c in self.columns}
+        return out.select(*[values[c].alias(c) if c in values else F.col(c) for c in df.columns])
+
+    def ordered(self, train: DataFrame, key: str, label: str, seed: int) -> DataFrame:
+        """Training rows with each categorical replaced by its ordered statistic."""
+        if not self.columns:
+            return train
+        long = ordered_statistics(train.withColumn(VALID, F.lit(False)), self.columns, key, label, seed)
+        wide = long.groupBy(key).agg(*[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in self.columns])
+        return train.drop(*self.columns).join(wide, key).select(*train.columns)

@@ -1,30 +1,27 @@
 """Boosted-tree default model: split, encode, fit, pick the best round, save, load, score.
 
-The learner is Spark MLlib's ``GBTClassifier`` (log-loss, fixed learning rate,
-depth and seed).  Missing numbers go in as a very low constant, so they sort
-below every real value, as the trees' missing-value rule expects; categoricals
-go in as out-of-fold target statistics (``plans.encode``).
-
-Early stopping follows the validation ROC AUC after every round: one fit runs to
-a cap, the saved trees are evaluated on the validation rows inside Spark tasks
-to get every round's margin, and the AUC per round is computed exactly with
-``auc_by_group``.  The best round is the earliest with the highest AUC; the
-search stops ``patience`` rounds after it.  Boosting is sequential, so the
-first k trees of a fit are the k-round model and the saved model is truncated
-to the best round instead of refitted.  When the cap is reached before the
-patience runs out, the cap grows and the fit reruns from scratch (MLlib has no
-warm start).
+Trees come from ``plans.boosting`` and are kept as a Spark ML
+``GBTClassificationModel``, so scoring runs inside the JVM.  Missing numbers go
+in as a very low constant, so they sort below every real value; categoricals go
+in as ordered target statistics (``plans.encode``).
+
+Early stopping follows the validation ROC AUC after every round.  A fit starts
+with just more rounds than the patience and goes on from its last tree while
+the patience rule has not stopped it.  The best round is the earliest with the
+highest AUC; the first k trees are the model of k rounds, so nothing is refitted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +31,13 @@ from riskframe import config
 from riskframe.functions.columns import nan_to_null
 from riskframe.operators.metrics import auc_by_group, log_loss_expr
 from riskframe.operators.split import stratified_split
-from riskframe.plans.encode import SMOOTHING, TargetEncoding, fit_target_encoding
-from riskframe.plans.trees import Ensemble, read_ensemble, truncate_saved_model
-from riskframe.session import checkpoint_root
+from riskframe.plans.boosting import Boosting
+from riskframe.plans.encode import CategoryEncoding
+from riskframe.plans.trees import Ensemble, save_ensemble
 
 MISSING_FILL = -1.0e30
 FEATURES_VEC = "features"
+ROWS_PER_FILE = 100_000
 
 
 @dataclass
@@ -50,8 +48,6 @@ class ModelRoles:
     label: str
     features: list[str]
     categoricals: list[str]
-    prior: float
-    smoothing: float = SMOOTHING
     fill: float = MISSING_FILL
     rounds: int = 0
     depth: int = config.GBT_DEPTH
@@ -78,16 +74,20 @@ def numeric_inputs(df: DataFrame, features: Sequence[str], fill: float = MISSING
 class CreditModel:
     roles: ModelRoles
     gbt: GBTClassificationModel
-    encoding: TargetEncoding
+    encoding: CategoryEncoding
 
-    def model_input(self, df: DataFrame, out_of_fold: bool = False) -> DataFrame:
-        """Key (and label if present) plus the filled, encoded feature columns, in training order."""
+    def model_input(self, df: DataFrame, training: bool = False) -> DataFrame:
+        """Key (and label if present) plus the filled, encoded feature columns, in training order.
+
+        ``training`` rows are encoded from the labels of earlier rows only.
+        """
         r = self.roles
         missing = [c for c in r.features if c not in df.columns]
         if missing:
             raise ValueError(f"input lacks model features: {', '.join(missing)}")
-        enc = self.encoding.transform(df.select(r.key, *([r.label] if r.label in df.columns else []), *r.features), out_of_fold)
         head = [r.key] + ([r.label] if r.label in df.columns else [])
+        own = df.select(*head, *r.features)
+        enc = self.encoding.ordered(own, r.key, r.label, r.seed) if training else self.encoding.transform(own)
         return enc.select(*head, *numeric_inputs(enc, r.features, r.fill))
 
     def assemble(self, inputs: DataFrame) -> DataFrame:
@@ -111,8 +111,7 @@ class CreditModel:
     def load(cls, spark: SparkSession, path: str) -> "CreditModel":
         roles = ModelRoles.from_json(spark.read.text(f"{path}/roles").first()[0])
         gbt = GBTClassificationModel.load(f"{path}/gbt")
-        enc = TargetEncoding.load(spark, f"{path}/encoding", roles.categoricals, roles.prior, roles.smoothing, roles.key)
-        return cls(roles, gbt, enc)
+        return cls(roles, gbt, CategoryEncoding.load(spark, f"{path}/encoding", roles.categoricals))
 
 
 @dataclass
@@ -160,25 +159,6 @@ def round_curve(inputs: DataFrame, ens: Ensemble, features: Sequence[str], key:
     return auc_by_group(long, "round", "margin", "y").select("round", F.col("auc").alias("valid_auc"))
 
 
-def _fit(inputs: DataFrame, features: Sequence[str], label: str, rounds: int, depth: int, step: float, seed: int) -> GBTClassificationModel:
-    assembled = VectorAssembler(inputCols=list(features), outputCol=FEATURES_VEC).transform(inputs).select(
-        F.col(label).cast("double").alias(label), FEATURES_VEC
-    )
-    gbt = GBTClassifier(
-        labelCol=label,
-        featuresCol=FEATURES_VEC,
-        maxIter=rounds,
-        stepSize=step,
-        maxDepth=depth,
-        lossType="logistic",
-        seed=seed,
-        subsamplingRate=1.0,
-        featureSubsetStrategy="all",
-        checkpointInterval=10,
-    )
-    return gbt.fit(assembled)
-
-
 def best_round(curve: list[float | None], patience: int | None) -> tuple[int, bool]:
     """The round (from 1) that training keeps, and whether it stops within the curve.
 
@@ -194,77 +174,134 @@ def best_round(curve: list[float | None], patience: int | None) -> tuple[int, bo
     return best, patience is None
 
 
-def fit_model(
-    table: DataFrame,
+@dataclass
+class ModelInputs:
+    """Encoded rows, written once, that any number of fits can share."""
+
+    roles: ModelRoles
+    encoding: CategoryEncoding
+    train: DataFrame
+    valid: DataFrame
+    valid_rows: DataFrame  # validation rows of the feature table
+    n_train: int
+    n_valid: int
+
+    def only(self, features: Sequence[str]) -> "ModelInputs":
+        """The same rows for a model of some of the features."""
+        cats = [c for c in self.roles.categoricals if c in features]
+        return replace(self, roles=replace(self.roles, features=list(features), categoricals=cats), encoding=CategoryEncoding(tuple(cats), self.encoding.levels))
+
+    def begin(self, depth: int, step: float) -> Boosting:
+        r = self.roles
+        return Boosting.begin(self.train, r.features, r.key, r.label, depth, step, r.seed)
+
+    def grow(self, run: Boosting, rounds: int) -> None:
+        run.grow(self.train, self.roles.key, self.roles.label, rounds)
+
+    def model(self, run: Boosting, rounds: int, path: str) -> CreditModel:
+        """The model of a run's first ``rounds`` trees."""
+        save_ensemble(self.train.sparkSession, run.ensemble(rounds), len(self.roles.features), path)
+        roles = replace(self.roles, rounds=rounds, depth=run.depth, step=run.rate)
+        return CreditModel(roles, GBTClassificationModel.load(path), self.encoding)
+
+
+def prepare_inputs(
+    split: DataFrame,
     work_dir: str,
     features: Sequence[str] | None = None,
     categoricals: Sequence[str] = config.CATEGORICALS,
     key: str = config.KEY,
     label: str = config.LABEL,
+    seed: int = config.SEED,
+) -> ModelInputs:
+    """Encode the rows of ``split``, whose ``is_valid`` marks those that only judge; nothing is learned from these."""
+    spark, rows = split.sparkSession, split.drop("is_valid")
+    feats = list(features) if features is not None else [c for c in rows.columns if c not in (key, label)]
+    cats = [c for c in categoricals if c in feats]
+    split.write.parquet(f"{work_dir}/split")
+    split = spark.read.parquet(f"{work_dir}/split")
+    train, valid = (split.where(F.col("is_valid") == side).drop("is_valid") for side in (False, True))
+    counts = {r["is_valid"]: r["count"] for r in split.groupBy("is_valid").count().collect()}
+    roles = ModelRoles(key, label, feats, cats, seed=seed, table_schema=[(f.name, f.dataType.simpleString()) for f in rows.schema.fields])
+    shell = CreditModel(roles, None, CategoryEncoding.fit(train, cats, label, f"{work_dir}/levels"))
+    stored = []
+    for name, part, training in (("train", train, True), ("valid", valid, False)):
+        # As many files as the rows fill: each round reads them all.
+        files = 1 + counts.get(not training, 0) // ROWS_PER_FILE
+        shell.model_input(part, training).coalesce(files).write.parquet(f"{work_dir}/{name}-inputs")
+        stored.append(spark.read.parquet(f"{work_dir}/{name}-inputs"))
+    return ModelInputs(roles, shell.encoding, *stored, valid, counts.get(False, 0), counts.get(True, 0))
+
+
+def fit_inputs(
+    inputs: ModelInputs,
+    work_dir: str,
     max_rounds: int = config.GBT_ROUNDS,
     patience: int | None = config.GBT_PATIENCE,
     depth: int = config.GBT_DEPTH,
     step: float = config.GBT_STEP,
-    seed: int = config.SEED,
-    fraction: float = config.VALID_FRACTION,
 ) -> FitResult:
-    """Split ``table`` (seeded, stratified), encode, fit and keep the best round by validation AUC.
-
-    With ``patience`` None the fit runs exactly ``max_rounds`` rounds and keeps them all.
-    """
-    spark = table.sparkSession
-    checkpoint_root(spark)  # the learner checkpoints its per-round state there
-    feats = list(features) if features is not None else [c for c in table.columns if c not in (key, label)]
-    cats = [c for c in categoricals if c in feats]
-    split = stratified_split(table, key, label, fraction, seed).persist()
-    train = split.where(~F.col("is_valid")).drop("is_valid")
-    valid = split.where(F.col("is_valid")).drop("is_valid")
-    enc = fit_target_encoding(train, cats, label, key, seed=seed)
-    roles = ModelRoles(key, label, feats, cats, enc.prior, depth=depth, step=step, seed=seed,
-                       table_schema=[(f.name, f.dataType.simpleString()) for f in table.schema.fields])
-    shell = CreditModel(roles, None, enc)
-    n_train = train.count()
-    n_valid = split.count() - n_train
-    # Every round reads these rows: written once, their partitions follow their bytes and a lost executor costs no recomputation.
-    shell.model_input(train, out_of_fold=True).write.parquet(f"{work_dir}/train-inputs")
-    shell.model_input(valid).write.parquet(f"{work_dir}/valid-inputs")
-    train_in = spark.read.parquet(f"{work_dir}/train-inputs").persist()
-    valid_in = spark.read.parquet(f"{work_dir}/valid-inputs").persist()
-
-    cap = max_rounds if patience is None else min(max_rounds, max(2 * patience, 1))
+    """Fit and keep the best round by validation AUC; with ``patience`` None, exactly ``max_rounds`` rounds."""
+    r = inputs.roles
+    run = inputs.begin(depth, step)
+    cap = max_rounds if patience is None else min(max_rounds, patience + 2)
     while True:
-        raw = _fit(train_in, feats, label, cap, depth, step, seed)
-        raw_path = f"{work_dir}/raw-{cap}"
-        raw.write().overwrite().save(raw_path)
-        ens = read_ensemble(spark, raw_path)
-        curve = round_curve(valid_in, ens, feats, key, label).persist()
-        aucs = {r["round"]: r.valid_auc for r in curve.collect()}  # one row per round
-        ordered = [aucs.get(i) for i in range(1, cap + 1)]
-        best, stopped = best_round(ordered, patience)
+        inputs.grow(run, cap)
+        curve = round_curve(inputs.valid, run.ensemble(), r.features, r.key, r.label).persist()
+        aucs = {row["round"]: row.valid_auc for row in curve.collect()}  # one row per round
+        best, stopped = best_round([aucs.get(i) for i in range(1, cap + 1)], patience)
         if stopped or cap >= max_rounds:
             break
-        cap = min(max_rounds, max(2 * cap, best + patience))
         curve.unpersist()
+        cap = min(max_rounds, best + patience)
     keep = cap if patience is None else best
-    final_path = truncate_saved_model(spark, raw_path, f"{work_dir}/best", keep) if keep < cap else raw_path
-    gbt = GBTClassificationModel.load(final_path)
-    final_ens = read_ensemble(spark, final_path) if keep < cap else ens
-    roles.rounds = keep
-    model = CreditModel(roles, gbt, enc)
-    extra = {"train_in": train_in, "valid_in": valid_in, "split": split, "curve_best": best}
-    return FitResult(model, curve, best, cap, n_train, n_valid, valid, final_ens, extra)
+    model = inputs.model(run, keep, f"{work_dir}/trees")
+    return FitResult(model, curve, best, cap, inputs.n_train, inputs.n_valid, inputs.valid_rows, run.ensemble(keep), {"valid_in": inputs.valid})
+
+
+def side_by_side(task: Callable, items: Sequence, at_once: int = 4) -> list:
+    """Results of ``task`` for every item; several run at a time, since the rounds of one fit leave most of a cluster idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(inheritable_thread_target(SparkSession.active())(task), items))
+
+
+def fit_model(
+    table: DataFrame,
+    work_dir: str,
+    features: Sequence[str] | None = None,
+    categoricals: Sequence[str] = config.CATEGORICALS,
+    key: str = config.KEY,
+    label: str = config.LABEL,
+    max_rounds: int = config.GBT_ROUNDS,
+    patience: int | None = config.GBT_PATIENCE,
+    depth: int = config.GBT_DEPTH,
+    step: float = config.GBT_STEP,
+    seed: int = config.SEED,
+    fraction: float = config.VALID_FRACTION,
+) -> FitResult:
+    """Split ``table`` (seeded, stratified), encode, fit and keep the best round by validation AUC."""
+    split = stratified_split(table, key, label, fraction, seed)
+    return fit_inputs(prepare_inputs(split, work_dir, features, categoricals, key, label, seed), work_dir, max_rounds, patience, depth, step)
+
+
+def _scores(model: CreditModel, inputs: DataFrame) -> DataFrame:
+    scored = model.gbt.transform(model.assemble(inputs))
+    return scored.select(model.roles.key, model.roles.label, vector_to_array("probability")[1].alias("proba"))
+
+
+def scored_quality(model: CreditModel, inputs: DataFrame) -> tuple[float | None, float | None]:
+    """(ROC AUC, mean clipped log-loss) of a model on encoded rows."""
+    scores, label = _scores(model, inputs), model.roles.label
+    auc = auc_by_group(scores.withColumn("_g", F.lit(0)), "_g", "proba", label).first()
+    loss = scores.agg(F.avg(log_loss_expr(F.col("proba"), F.col(label).cast("double")))).first()[0]
+    return (auc.auc if auc else None), loss
 
 
 def validation_scores(fit: FitResult) -> DataFrame:
     """Key, label and probability of every validation row under the kept model."""
-    m = fit.model
-    scored = m.gbt.transform(m.assemble(fit.extra["valid_in"]))
-    return scored.select(m.roles.key, m.roles.label, vector_to_array("probability")[1].alias("proba"))
+    return _scores(fit.model, fit.extra["valid_in"])
 
 
 def validation_quality(fit: FitResult) -> tuple[float | None, float | None]:
     """(ROC AUC, mean clipped log-loss) of the kept model on the validation rows."""
-    scores = validation_scores(fit)
-    auc = auc_by_group(scores.withColumn("_g", F.lit(0)), "_g", "proba", fit.model.roles.label).first()
-    ll = scores.agg(F.avg(log_loss_expr(F.col("proba"), F.col(fit.model.roles.label).cast("double")))).first()[0]
-    return (auc.auc if auc else None), ll
+    return scored_quality(fit.model, fit.extra["valid_in"])

@@ -1,16 +1,16 @@
-"""Model jobs over an input folder: train, evaluate, score, explain.
+"""Model jobs over an input folder: train, go on training, compare, tune, evaluate, score, explain.
 
-A fit is the expensive step (MLlib runs one Spark job per tree level), so the
-jobs of one process share fits: a fit is keyed by the input folder and its
-settings and reused by every job that asks for the same model.  Models and
-outputs are written under the session's checkpoint root (``spark.checkpoint.dir``).
+A fit is the expensive step, so jobs share it: a fit is stored under a
+fingerprint of its input files (with their sizes and times) and settings, and
+every job that asks for the same model reads it.  Models and outputs are
+written under the session's checkpoint root (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import os
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,24 @@ from pyspark.sql import functions as F
 
 from riskframe import config
 from riskframe.plans import explain, features
-from riskframe.plans.encode import fit_target_encoding
+from riskframe.plans.encode import CategoryEncoding, level_statistics, ordered_statistics
 from riskframe.plans.folder_jobs import build_score_features, build_train_features, write_table
-from riskframe.plans.model import CreditModel, FitResult, fit_model, validation_quality, validation_scores
+from riskframe.plans.boosting import Boosting
+from riskframe.plans.model import (
+    CreditModel, FitResult, ModelInputs, fit_inputs, prepare_inputs, scored_quality, side_by_side, validation_quality,
+    validation_scores,
+)
 from riskframe.operators import metrics
 from riskframe.operators.split import stratified_split
 from riskframe.plans.trees import read_ensemble
 from riskframe.session import checkpoint_root, scratch_path
 from riskframe.sources.tables import TableReader, load_mode, load_tables, read_table
 
-_FITS: dict[tuple, tuple[FitResult, str]] = {}
+_FITS: dict[str, tuple[FitResult, str]] = {}
+_INPUTS: dict[str, ModelInputs] = {}
 
 # Learner settings of the jobs; read at call time so a session can change them.
-SETTINGS = {"max_rounds": config.GBT_ROUNDS, "patience": config.GBT_PATIENCE, "depth": config.GBT_DEPTH}
+SETTINGS = {"max_rounds": config.GBT_ROUNDS, "patience": config.GBT_PATIENCE, "depth": config.GBT_DEPTH, "step": config.GBT_STEP}
 
 # (name, extra depth over the default, feature level) of the feature-set comparison.
 FEATURE_SETS = (
@@ -50,25 +55,21 @@ def _feature_set(table: DataFrame, level: int) -> list[str]:
     return base + (bureau if level >= 1 else []) + (prev if level >= 2 else [])
 
 
-def stored_train_table(spark: SparkSession, folder: str, read: TableReader = read_table) -> DataFrame:
-    """The labelled feature table, built and written once, then read back (cuts lineage before fitting)."""
-    key = ("table", os.path.abspath(folder), read.__name__)
-    if key not in _FITS:
-        path = write_table(build_train_features(spark, folder, read), scratch_path(spark, "train_features"))
-        _FITS[key] = (None, path)
-    return spark.read.parquet(_FITS[key][1])
+def _fingerprint(spark: SparkSession, folder: str, read: TableReader, *settings: object) -> str:
+    """Hash of settings and of the path, size and time of every input file, on any file system."""
+    files = [f for name in config.TRAIN_TABLES for f in read(spark, folder, name).inputFiles()]
+    listed = spark.read.format("binaryFile").load(files).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    content = listed.agg(F.bit_xor("file"), F.count("file")).first()
+    return hashlib.sha1(json.dumps([*content, read.__name__, *settings]).encode()).hexdigest()[:20]
 
 
-def _fingerprint(spark: SparkSession, folder: str, settings: tuple, read: TableReader) -> str:
-    """Hash of the inputs a fit depends on: table files (with size and time where the file system is local) and settings."""
-    files = []
-    for name in config.TRAIN_TABLES:
-        for f in sorted(read(spark, folder, name).inputFiles()):
-            local = f.removeprefix("file:")
-            stat = os.stat(local) if os.path.exists(local) else None
-            files.append((f, stat.st_size if stat else None, stat.st_mtime_ns if stat else None))
-    text = json.dumps([os.path.abspath(folder), list(settings), files], default=str)
-    return hashlib.sha1(text.encode()).hexdigest()[:20]
+def prepared_inputs(spark: SparkSession, folder: str, seed: int = config.SEED, read: TableReader = read_table, reuse: bool = True) -> ModelInputs:
+    """Split and encoded rows of the labelled feature table, written once for all fits of this process."""
+    key = _fingerprint(spark, folder, read, seed)
+    if key not in _INPUTS or not reuse:
+        table = build_train_features(spark, folder, read)
+        _INPUTS[key] = prepare_inputs(stratified_split(table, seed=seed), scratch_path(spark, "model-inputs"), seed=seed)
+    return _INPUTS[key]
 
 
 def _load_fit(spark: SparkSession, base: str) -> FitResult | None:
@@ -114,18 +115,14 @@ def get_fit(
     depth = SETTINGS["depth"] + extra_depth
     max_rounds = SETTINGS["max_rounds"]
     patience = SETTINGS["patience"] if early_stop else None
-    settings = (level, depth, max_rounds, patience, seed)
-    key = ("fit", os.path.abspath(folder), read.__name__, *settings)
+    key = _fingerprint(spark, folder, read, level, depth, SETTINGS["step"], max_rounds, patience, seed)
     if key not in _FITS or not reuse:
-        base = f"{checkpoint_root(spark)}/riskframe/fits/{_fingerprint(spark, folder, settings, read)}"
-        if not reuse:
-            base = scratch_path(spark, "fit")
-            _FITS.pop(("table", os.path.abspath(folder), read.__name__), None)
+        base = f"{checkpoint_root(spark)}/riskframe/fits/{key}" if reuse else scratch_path(spark, "fit")
         fit = _load_fit(spark, base) if reuse else None
         if fit is None:
-            table = stored_train_table(spark, folder, read)
-            fit = fit_model(table, scratch_path(spark, "model"), _feature_set(table, level), max_rounds=max_rounds,
-                            patience=patience, depth=depth, seed=seed)
+            inputs = prepared_inputs(spark, folder, seed, read, reuse)
+            inputs = inputs.only(_feature_set(inputs.valid_rows, level))
+            fit = fit_inputs(inputs, scratch_path(spark, "model"), max_rounds, patience, depth, SETTINGS["step"])
             _store_fit(spark, fit, base)
         _FITS[key] = (fit, f"{base}/model")
     return _FITS[key]
@@ -241,21 +238,77 @@ def scored_with_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Validation AUC of the model on three growing feature sets, all over one split."""
-    rows = []
-    for name, extra_depth, level in FEATURE_SETS:
+    prepared_inputs(spark, folder)  # shared by the three fits
+
+    def row(feature_set: tuple) -> tuple:
+        name, extra_depth, level = feature_set
         fit, _ = get_fit(spark, folder, level=level, extra_depth=extra_depth)
-        auc, _ = validation_quality(fit)
-        rows.append((name, len(fit.model.roles.features), auc))
-    return spark.createDataFrame(rows, "name string, n_features int, valid_auc double")
+        return name, len(fit.model.roles.features), validation_quality(fit)[0]
+
+    return spark.createDataFrame(side_by_side(row, FEATURE_SETS), "name string, n_features int, valid_auc double")
+
+
+def _labelled_split(spark: SparkSession, folder: str) -> DataFrame:
+    return stratified_split(read_table(spark, folder, "application_train").select(config.KEY, config.LABEL, *config.CATEGORICALS))
+
+
+def ordered_category_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each application category as the default rate of the training rows before it; levels' final rates are saved for scoring."""
+    split = _labelled_split(spark, folder)
+    level_statistics(split.where(~F.col("is_valid"))).write.parquet(scratch_path(spark, "category-levels"))
+    return ordered_statistics(split)
 
 
 def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
-    """Out-of-fold target statistics of the twelve categoricals on the training split (key, label, encoded columns)."""
-    table = stored_train_table(spark, folder)
-    split = stratified_split(table)
-    train = split.where(~F.col("is_valid")).drop("is_valid")
-    enc = fit_target_encoding(train, config.CATEGORICALS)
-    return enc.transform(train.select(config.KEY, config.LABEL, *config.CATEGORICALS), out_of_fold=True)
+    """The twelve categoricals of the training rows as numbers: key, label and one ordered statistic for each."""
+    train = _labelled_split(spark, folder).where(~F.col("is_valid")).drop("is_valid")
+    return CategoryEncoding(config.CATEGORICALS, level_statistics(train)).ordered(train, config.KEY, config.LABEL, config.SEED)
+
+
+def resume_training(spark: SparkSession, folder: str, stop_round: int = 500) -> DataFrame:
+    """Train up to ``stop_round`` rounds, then let a second run go on from what the first saved; one row for each run."""
+    last, depth, step = SETTINGS["max_rounds"], SETTINGS["depth"], SETTINGS["step"]
+    if not 1 <= stop_round < last:
+        raise ValueError(f"stop_round must be from 1 to {last - 1}")
+    saved, rows = scratch_path(spark, "unfinished-run"), []
+    for number, end in ((1, stop_round), (2, last)):
+        inputs = prepared_inputs(spark, folder)
+        if number == 1:
+            run = inputs.begin(depth, step)
+        else:
+            run = Boosting.load(spark.newSession(), saved)
+            run.check(inputs.train, config.KEY, config.LABEL, features=inputs.roles.features, depth=depth, rate=step, seed=config.SEED)
+        first = len(run.trees) + 1
+        inputs.grow(run, end)
+        if number == 1:
+            run.save(spark, saved)
+        auc, loss = scored_quality(inputs.model(run, end, scratch_path(spark, "trees")), inputs.valid)
+        rows.append((number, first, end, auc, loss))
+    return spark.createDataFrame(rows, "run int, first_round int, last_round int, valid_auc double, valid_log_loss double")
+
+
+def tune(spark: SparkSession, folder: str, model_path: str, depths: Sequence[int], steps: Sequence[float]) -> DataFrame:
+    """Fit every pair of tree depth and learning rate on one split; save the best model at ``model_path``.
+
+    All fits read the same encoded rows, which are written once.  Of equal models the one with the smaller depth, then
+    the smaller rate, is best.
+    """
+    inputs = prepared_inputs(spark, folder)
+
+    def fitted(pair: tuple) -> tuple:
+        fit = fit_inputs(inputs, scratch_path(spark, "model"), SETTINGS["max_rounds"], SETTINGS["patience"], *pair)
+        return fit, validation_quality(fit)[0]
+
+    pairs = sorted({(int(d), float(s)) for d in depths for s in steps})
+    fits = side_by_side(fitted, pairs)
+    best = max(range(len(pairs)), key=lambda i: (-1.0 if fits[i][1] is None else fits[i][1], -i))
+    fits[best][0].model.save(model_path)
+    rows = [(*pair, fit.best_round, auc, i == best) for i, (pair, (fit, auc)) in enumerate(zip(pairs, fits, strict=True))]
+    return spark.createDataFrame(rows, "depth int, learning_rate double, best_round int, valid_auc double, is_best boolean")
+
+
+def tune_model(spark: SparkSession, folder: str) -> DataFrame:
+    return tune(spark, folder, scratch_path(spark, "tuned_model"), (config.GBT_DEPTH, config.GBT_DEPTH + 1), (config.GBT_STEP,))
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:

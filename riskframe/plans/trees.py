@@ -14,6 +14,7 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -103,18 +104,40 @@ def _depth(left: np.ndarray, right: np.ndarray) -> int:
     return best
 
 
-def truncate_saved_model(spark: SparkSession, src: str, dst: str, n_trees: int) -> str:
-    """Write a copy of the saved ensemble at ``src`` keeping only its first ``n_trees`` trees.
-
-    Boosting is sequential, so the first k trees of a fit are the model a fit of
-    k rounds would give; truncating saves refitting.
-    """
-    meta = json.loads(spark.read.text(f"{src}/metadata").first()[0])
-    meta["numTrees"] = n_trees
-    meta["paramMap"]["maxIter"] = n_trees
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{dst}/metadata")
-    spark.read.parquet(f"{src}/data").where(F.col("treeID") < n_trees).write.mode("overwrite").parquet(f"{dst}/data")
-    spark.read.parquet(f"{src}/treesMetadata").where(F.col("_1") < n_trees).coalesce(1).write.mode("overwrite").parquet(
-        f"{dst}/treesMetadata"
+def save_ensemble(spark: SparkSession, ens: Ensemble, n_features: int, path: str) -> str:
+    """Write an ensemble whose nodes are complete and numbered from 0 in the form that ``GBTClassificationModel`` loads."""
+    count, nodes = ens.feature.shape
+    inner = ens.left >= 0
+    flat = {"id": np.tile(np.arange(nodes), count), "prediction": ens.value, "impurity": np.zeros(count * nodes)}
+    offsets = np.concatenate([[0], np.cumsum(inner.ravel())])
+    cover = ens.cover.ravel()
+    split = pa.StructArray.from_arrays(
+        [
+            pa.array(ens.feature.ravel().astype(np.int32)),
+            pa.ListArray.from_arrays(offsets.astype(np.int32), ens.threshold[inner]),
+            pa.array(np.full(count * nodes, -1, dtype=np.int32)),
+        ],
+        names=["featureIndex", "leftCategoriesOrThreshold", "numCategories"],
+    )
+    moments = np.stack([cover, cover * ens.value.ravel(), cover * ens.value.ravel() ** 2], axis=1)
+    stats = pa.ListArray.from_arrays(np.arange(0, moments.size + 1, 3, dtype=np.int32), moments.ravel())
+    data = pa.StructArray.from_arrays(
+        [
+            pa.array(flat["id"].astype(np.int32)), pa.array(flat["prediction"].ravel()), pa.array(flat["impurity"]), stats,
+            pa.array(cover.astype(np.int64)), pa.array(np.where(inner, 0.0, -1.0).ravel()),
+            pa.array(ens.left.ravel().astype(np.int32)), pa.array(ens.right.ravel().astype(np.int32)), split,
+        ],
+        names=["id", "prediction", "impurity", "impurityStats", "rawCount", "gain", "leftChild", "rightChild", "split"],
     )
-    return dst
+    trees = pa.table({"treeID": pa.array(np.repeat(np.arange(count, dtype=np.int32), nodes)), "nodeData": data})
+    spark.createDataFrame(trees).coalesce(1).write.mode("overwrite").parquet(f"{path}/data")
+
+    def described(kind: str, name: str, **more: int) -> str:
+        head = {"class": f"org.apache.spark.ml.{kind}", "timestamp": 0, "sparkVersion": spark.version, "uid": name}
+        return json.dumps(head | {"paramMap": {"impurity": "variance"}, "defaultParamMap": {}} | more)
+
+    own = [(i, described("regression.DecisionTreeRegressionModel", f"tree_{i}"), float(w)) for i, w in enumerate(ens.weights)]
+    spark.createDataFrame(own, "_1 int, _2 string, _3 double").coalesce(1).write.mode("overwrite").parquet(f"{path}/treesMetadata")
+    whole = described("classification.GBTClassificationModel", "boosted_trees", numFeatures=n_features, numTrees=count)
+    spark.createDataFrame([(whole,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+    return path
