@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe import config
 from riskframe.functions.columns import numeric_columns
-from riskframe.operators import clean, correlation, metrics, profile, quality, rollup, selection, split
+from riskframe.operators import clean, correlation, exposure, metrics, profile, quality, repair, rollup, selection, split
 from riskframe.plans import features
 from riskframe.session import scratch_path
 from riskframe.sources.tables import TableReader, load_mode, read_table
@@ -337,3 +337,46 @@ def dataset_load_check(spark: SparkSession, folder: str) -> DataFrame:
     from riskframe.sources.tables import dataset_load_check as check
 
     return check(spark, folder, "train")
+
+
+def peak_open_debts(spark: SparkSession, folder: str) -> DataFrame:
+    """Most outside debts each applicant had open at once before applying, and the credit at its peak."""
+    return exposure.peak_open_debts(_table(spark, folder, "bureau"))
+
+
+# History table: status column and its levels, day, record id, amount.
+HISTORIES = {
+    "bureau": ("CREDIT_ACTIVE", quality.BUREAU_LEVELS, "DAYS_CREDIT", "SK_ID_BUREAU", "AMT_CREDIT_SUM"),
+    "previous_application": ("NAME_CONTRACT_STATUS", quality.PREV_LEVELS, "DAYS_DECISION", "SK_ID_PREV", "AMT_CREDIT"),
+}
+
+
+def repair_histories(spark: SparkSession, folder: str, out: str) -> TableReader:
+    """Write both repaired history tables to ``out``, and removed rows with their reasons beside them.
+
+    Returns a reader that takes histories from ``out`` and other tables from where they are; every feature and model
+    job accepts it as ``read``.
+    """
+    for name, (status, levels, day, _, _) in HISTORIES.items():
+        rows = repair.repair_rows(_table(spark, folder, name), status, day, levels)
+        checked = spark.read.parquet(write_table(rows, f"{out}/{name}-checked"))
+        write_table(checked.where("reason is null").drop("reason", "n_rows"), f"{out}/{name}.parquet")
+        write_table(checked.where("reason is not null"), f"{out}/{name}-removed")
+
+    def read_repaired(spark: SparkSession, folder: str, name: str) -> DataFrame:
+        return read_table(spark, out if name in HISTORIES else folder, name)
+
+    return read_repaired
+
+
+def repair_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What both history tables hold after their repair."""
+    read = repair_histories(spark, folder, scratch_path(spark, "repaired"))
+    parts = [
+        read(spark, folder, name).select(
+            F.lit(name).alias("table_name"), config.KEY, F.col(record).alias("record_id"), F.col(status).alias("status"),
+            F.col(day).alias("day"), F.col(amount).alias("amount"),
+        )
+        for name, (status, _, day, record, amount) in HISTORIES.items()
+    ]
+    return parts[0].unionByName(parts[1])

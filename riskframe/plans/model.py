@@ -284,14 +284,15 @@ def fit_model(
     return fit_inputs(prepare_inputs(split, work_dir, features, categoricals, key, label, seed), work_dir, max_rounds, patience, depth, step)
 
 
-def _scores(model: CreditModel, inputs: DataFrame) -> DataFrame:
+def encoded_scores(model: CreditModel, inputs: DataFrame) -> DataFrame:
+    """Key, label and probability of rows that are encoded already."""
     scored = model.gbt.transform(model.assemble(inputs))
     return scored.select(model.roles.key, model.roles.label, vector_to_array("probability")[1].alias("proba"))
 
 
 def scored_quality(model: CreditModel, inputs: DataFrame) -> tuple[float | None, float | None]:
     """(ROC AUC, mean clipped log-loss) of a model on encoded rows."""
-    scores, label = _scores(model, inputs), model.roles.label
+    scores, label = encoded_scores(model, inputs), model.roles.label
     auc = auc_by_group(scores.withColumn("_g", F.lit(0)), "_g", "proba", label).first()
     loss = scores.agg(F.avg(log_loss_expr(F.col("proba"), F.col(label).cast("double")))).first()[0]
     return (auc.auc if auc else None), loss
@@ -299,7 +300,7 @@ def scored_quality(model: CreditModel, inputs: DataFrame) -> tuple[float | None,
 
 def validation_scores(fit: FitResult) -> DataFrame:
     """Key, label and probability of every validation row under the kept model."""
-    return _scores(fit.model, fit.extra["valid_in"])
+    return encoded_scores(fit.model, fit.extra["valid_in"])
 
 
 def validation_quality(fit: FitResult) -> tuple[float | None, float | None]:
