@@ -5,7 +5,7 @@ commas, quotes, line breaks, leading or trailing spaces and non-ASCII letters
 survives; NULL is written as an unquoted empty field and the empty string as a
 quoted one (""), so the two stay apart.  Reading takes every field as text, binds columns by their header name
 (never by position) and casts to the declared type.  Quoted fields may span
-lines, so files are read whole; parallelism comes from the number of part files.
+lines; large files are still read by many tasks (``sources.csv_records``).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.sources.csv_records import csv_records
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -45,8 +47,12 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, named by the header row."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    """Every column as text, named by the header row of the first file."""
+    names = spark.read.options(**READ_OPTIONS).csv(path).columns
+    schema = ", ".join(f"`{i}` string" for i in range(len(names)))
+    options = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "inferSchema", "encoding")}
+    fields = csv_records(spark, path).select(F.from_csv("record", schema, options).alias("row"))
+    return fields.select(*[F.col(f"row.`{i}`").alias(name) for i, name in enumerate(names)])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True, nan_as_null: bool = False) -> DataFrame:
