@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import documents, join_hashes, mix, shingles, stored, texts
+from riskframe.llm.common import by_document, documents, join_hashes, mix, shingles, stored, texts
 
 BANDS = 32
 ROWS = 5
@@ -74,6 +74,18 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links with the same components: each ``a`` keeps the smallest ``b`` it is linked to.
+
+    The others are linked to that one, once for all documents that share them.  ``b`` is the centre of a band, and a
+    document has one centre per band at most, so the lists are short.
+    """
+    own = links.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("centres"))
+    first = own.select("a", F.element_at("centres", 1).alias("b"))
+    between = own.select(F.element_at("centres", 1).alias("a"), F.explode(F.slice("centres", 2, BANDS)).alias("b")).distinct()
+    return first.union(between)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("items").alias("x"))
@@ -123,7 +135,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     result; rows without an id are left out of the groups (no component).
     """
     features = stored(
-        texts(docs).mapInPandas(_features(width), "doc_id long, n_shingles long, set_hash long, bands array<long>"), "sketches"
+        by_document(texts(docs), _features(width), "doc_id long, n_shingles long, set_hash long, bands array<long>"), "sketches"
     )
     known = features.where("doc_id is not null and n_shingles > 0")
     classes = known.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("a"))
@@ -133,13 +145,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     bands = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), centre).where("n > 1")
     members = stored(members.join(bands, "band").select("band", "doc_id", "centre"), "bands")
     spokes = members.where("doc_id <> centre")
-    pairs = stored(spokes.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(), "pairs")
+    pairs = stored(spokes.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct(), "pairs")
     wanted = members.select("doc_id").distinct()
     sets = stored(
         texts(docs).join(wanted, "doc_id", "left_semi").mapInPandas(_sets(width), "doc_id long, items array<long>").dropDuplicates(["doc_id"]),
         "sets",
     )
-    links = stored(_confirmed(pairs, sets, percent), "confirmed")
+    links = stored(_thinned(_confirmed(pairs, sets, percent)), "confirmed")
     groups = connected(links)
     grouped = members.join(groups, members.doc_id == groups.node, "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
@@ -158,7 +170,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rest = (
         apart.join(split.alias("y"), other & once & _possible(percent) & first)
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+        .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     more = stored(_confirmed(rest, sets, percent), "confirmed")
     if not more.isEmpty():
