@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,13 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def by_document(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """``mapInPandas`` with ``doc_id`` as text on the way: next to a missing id, pandas would turn large ids into other numbers."""
+    named = rows.withColumn("doc_id", F.col("doc_id").cast("string"))
+    out = named.mapInPandas(run, schema.replace("doc_id long", "doc_id string"))
+    return out.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written to the shared folder and read back, so that lost executors cost no recomputation."""
     path = scratch_path(df.sparkSession, name)

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import documents, stored, texts, word_hashes
+from riskframe.llm.common import by_document, documents, stored, texts, word_hashes
 from riskframe.llm.quality import held_out
 
 END, START = np.uint64(1), np.uint64(2)
@@ -128,7 +128,7 @@ def score_texts(docs: DataFrame, training: DataFrame, share: float = 1e-6) -> Da
             yield pd.DataFrame(rows, columns=["row", "doc_id", "n_tokens", "n_known", "base", "path", "rare"])
 
     schema = "row long, doc_id long, n_tokens long, n_known long, base double, path double, rare array<long>"
-    scored = stored(texts(docs).mapInPandas(score, schema), "scores")
+    scored = stored(by_document(texts(docs), score, schema), "scores")
     rare_words = words.where(~ends & (F.col("n") < least)).select("item", (log_word - unknown).alias("word"), fail.alias("step"))
     rare_pairs = gains.where(F.col("n") < least).select("item", F.lit(None).cast("double").alias("word"), F.col("gain").alias("step"))
     rare = (

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import documents, stored, texts
+from riskframe.llm.common import by_document, documents, stored, texts
 from riskframe.llm.tokens import ByteTokenizer
 
 
@@ -111,7 +111,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024)
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = stored(texts(docs).mapInPandas(cut, f"{schema}, task int, nth long"), "pieces")
+    pieces = stored(by_document(texts(docs), cut, f"{schema}, task int, nth long"), "pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     firsts = by_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
@@ -134,7 +134,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024)
     ranked = pieces.join(firsts, ["length", "task"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("nth")).alias("rank")
     )
-    return ranked.mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    return by_document(ranked, place, f"{schema}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

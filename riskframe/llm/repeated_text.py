@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import RollingHash, documents, stored, texts
+from riskframe.llm.common import RollingHash, by_document, documents, stored, texts
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, neutral: int) -> np.ndarray:
@@ -111,7 +111,10 @@ def _strings(length: int):
         for batch in batches:
             parts, rows = [], 0
             for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                hashes = RollingHash(text.encode()).windows(length).view(np.int64)
+                data = text.encode()
+                if len(data) < length:
+                    continue
+                hashes = RollingHash(data).windows(length).view(np.int64)
                 for start, size, n in ((r["start"], r["size"], r["n"]) for r in runs):
                     own = hashes[start : start + size]
                     parts.append((own, np.full(len(own), doc_id), np.arange(start, start + len(own)), np.full(len(own), n)))
@@ -130,13 +133,15 @@ def _cut(length: int):
             rows = []
             for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["found"], strict=True):
                 data = text.encode()
-                if runs is None or not len(runs):
+                if runs is None or not len(runs) or not data:
                     rows.append((doc_id, len(data), 0, 0, hashlib.sha256(data).hexdigest()))
                     continue
                 change = np.zeros(len(data) + 1, dtype=np.int64)
                 start = np.array([r["start"] for r in runs])
-                np.add.at(change, start, 1)
-                np.add.at(change, start + np.array([r["size"] for r in runs]) + length - 1, -1)
+                end = start + np.array([r["size"] for r in runs]) + length - 1
+                # Another text with the same id may be longer.
+                np.add.at(change, np.minimum(start, len(data)), 1)
+                np.add.at(change, np.minimum(end, len(data)), -1)
                 gone = np.cumsum(change[:-1]) > 0
                 spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
                 rest = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
@@ -176,8 +181,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> Data
     counts = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1")
     single = strings.where("n = 1").join(counts, "string").select("doc_id", "start", F.lit(1).alias("size"))
     found = whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("found"))
-    return rows.join(found, "doc_id", "left").mapInPandas(
-        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return by_document(
+        rows.join(found, "doc_id", "left"), _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.llm.common import documents, texts
+from riskframe.llm.common import by_document, documents, texts
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
@@ -86,7 +86,7 @@ def _inflated(data: bytes, size: int) -> Iterator[str]:
     A part ends only where no secret or encoded run can reach across, and grows until there is such a place.  What comes
     before damaged data still counts.
     """
-    decoder = codecs.getincrementaldecoder("utf-8")()
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
     held: list[str] = []
     try:
         while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
@@ -100,12 +100,23 @@ def _inflated(data: bytes, size: int) -> Iterator[str]:
                     held = []
                 held.append(plain[cut:])
             data = stream.unused_data
-    except (UnicodeDecodeError, zlib.error):
+    except zlib.error:
         if not held:
             raise
     yield "".join(held)
 
 
+def _readable(data: bytes) -> str | None:
+    """Bytes as text: UTF-8, in which up to one character in 20 may be damaged, or UTF-16."""
+    try:
+        if data.count(0) * 3 <= len(data):
+            return data.decode()
+        return data.decode("utf-16-be" if data[0] in (0x00, 0xFE) else "utf-16-le")
+    except UnicodeDecodeError:
+        plain = data.decode("utf-8", "replace")
+        return plain if 20 * plain.count("\ufffd") <= len(plain) else None
+
+
 def _unpacked(text: str, start: np.ndarray, end: np.ndarray, size: int) -> Iterator[tuple]:
     """Readable texts inside base64 runs, compressed or not."""
     for lines in _runs(text):
@@ -122,13 +133,10 @@ def _unpacked(text: str, start: np.ndarray, end: np.ndarray, size: int) -> Itera
                 for plain in _inflated(data, size):
                     yield plain, np.broadcast_to(first, len(plain)), np.broadcast_to(last, len(plain))
                 continue
-            except UnicodeDecodeError:
-                continue
             except zlib.error:
                 pass
-        try:
-            plain = data.decode()
-        except UnicodeDecodeError:
+        plain = _readable(data)
+        if plain is None:
             continue
         if len(plain) != len(data):
             yield plain, np.full(len(plain), first), np.full(len(plain), last)
@@ -197,7 +205,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, *counts, digest, _listed(list({*base, *hidden_spans(text)}))))
             yield pd.DataFrame(rows, columns=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
-    return texts(docs).mapInPandas(run, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    return by_document(texts(docs), run, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

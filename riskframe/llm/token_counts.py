@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import documents, texts
+from riskframe.llm.common import by_document, documents, texts
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
@@ -67,7 +67,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
                 "n_tokens": [counter.count(t) for t in batch["text"]],
             })
 
-    counts = texts(docs).mapInPandas(run, "doc_id long, n_bytes long, n_tokens long")
+    counts = by_document(texts(docs), run, "doc_id long, n_bytes long, n_tokens long")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

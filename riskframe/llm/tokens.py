@@ -22,6 +22,7 @@ class ByteTokenizer:
 
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
+        self._path = path
         letters = _byte_letters()
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(letters[c] for c in w): i for w, i in content["model"]["vocab"].items() if w not in special}
@@ -29,4 +30,9 @@ class ByteTokenizer:
         self._special = set(special)
 
     def encode(self, text: str) -> list[int]:
-        return self._encoding.encode(text, allowed_special=self._special, disallowed_special=())
+        try:
+            return self._encoding.encode(text, allowed_special=self._special, disallowed_special=())
+        except ValueError:  # a run of about a million spaces or more is too much for its pattern matcher
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_file(self._path).encode(text, add_special_tokens=False).ids
