@@ -35,7 +35,7 @@ _FITS: dict[str, tuple[FitResult, str]] = {}
 _INPUTS: dict[str, ModelInputs] = {}
 
 # Learner settings of the jobs; read at call time so a session can change them.
-SETTINGS = {"max_rounds": config.GBT_ROUNDS, "patience": config.GBT_PATIENCE, "depth": config.GBT_DEPTH, "step": config.GBT_STEP}
+SETTINGS = {"max_rounds": config.GBT_ROUNDS, "patience": config.GBT_PATIENCE, "depth": config.GBT_DEPTH}
 
 # (name, extra depth over the default, feature level) of the feature-set comparison.
 FEATURE_SETS = (
@@ -115,14 +115,14 @@ def get_fit(
     depth = SETTINGS["depth"] + extra_depth
     max_rounds = SETTINGS["max_rounds"]
     patience = SETTINGS["patience"] if early_stop else None
-    key = _fingerprint(spark, folder, read, level, depth, SETTINGS["step"], max_rounds, patience, seed)
+    key = _fingerprint(spark, folder, read, level, depth, config.GBT_STEP, max_rounds, patience, seed)
     if key not in _FITS or not reuse:
         base = f"{checkpoint_root(spark)}/riskframe/fits/{key}" if reuse else scratch_path(spark, "fit")
         fit = _load_fit(spark, base) if reuse else None
         if fit is None:
             inputs = prepared_inputs(spark, folder, seed, read, reuse)
             inputs = inputs.only(_feature_set(inputs.valid_rows, level))
-            fit = fit_inputs(inputs, scratch_path(spark, "model"), max_rounds, patience, depth, SETTINGS["step"])
+            fit = fit_inputs(inputs, scratch_path(spark, "model"), max_rounds, patience, depth, config.GBT_STEP)
             _store_fit(spark, fit, base)
         _FITS[key] = (fit, f"{base}/model")
     return _FITS[key]
@@ -267,7 +267,7 @@ def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, folder: str, stop_round: int = 500) -> DataFrame:
     """Train up to ``stop_round`` rounds, then let a second run go on from what the first saved; one row for each run."""
-    last, depth, step = SETTINGS["max_rounds"], SETTINGS["depth"], SETTINGS["step"]
+    last, depth, step = SETTINGS["max_rounds"], SETTINGS["depth"], config.GBT_STEP
     if not 1 <= stop_round < last:
         raise ValueError(f"stop_round must be from 1 to {last - 1}")
     saved, rows = scratch_path(spark, "unfinished-run"), []
