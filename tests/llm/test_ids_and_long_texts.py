@@ -7,6 +7,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.llm import language_model, near_dedup, packing, repeated_text, secrets, token_counts
 
@@ -29,7 +30,7 @@ def test_ids_come_back_as_they_are(docs):
     want = sorted([None, LARGE, 3, 3, 4], key=str)
     assert ids(secrets.scan_secrets(docs)) == want
     assert ids(near_dedup.near_duplicates(docs)) == want
-    assert ids(language_model.score_texts(docs, docs)) == want
+    assert ids(language_model.score_texts(docs, F.lit(True))) == want
     assert ids(repeated_text.remove_repeats(docs)) == want
 
 
