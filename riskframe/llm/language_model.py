@@ -12,7 +12,7 @@ from riskframe.llm.quality import held_out
 
 END, START = np.uint64(2), np.uint64(4)
 PAIR = np.uint64(1)
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def tokens(text: str) -> np.ndarray:
@@ -108,7 +108,7 @@ def score_texts(docs: DataFrame, learn: Column, prior: float = 100.0) -> DataFra
     """Log10 probability of each text under single words (``base_score``) and under word pairs (``score``).
 
     The model learns from the rows where ``learn`` holds; ``prior`` is the weight, in words, of a word's own probability
-    against what followed the word before.  Texts are dealt into chunks of about 8 MB.  Each chunk asks for the counts of
+    against what followed the word before.  Texts are dealt into chunks of about 4 MB.  Each chunk asks for the counts of
     its different words and pairs, which are summed over all chunks by ranges of hashes, and scores its texts with the
     automaton built from the answers.  Every word and pair counts, however rare; one that fills the corpus still gives one
     entry a chunk.
