@@ -34,6 +34,7 @@ from riskframe.operators.split import stratified_split
 from riskframe.plans.boosting import Boosting
 from riskframe.plans.encode import CategoryEncoding
 from riskframe.plans.trees import Ensemble, save_ensemble
+from riskframe.sources import versions
 
 MISSING_FILL = -1.0e30
 FEATURES_VEC = "features"
@@ -54,6 +55,7 @@ class ModelRoles:
     step: float = config.GBT_STEP
     seed: int = config.SEED
     table_schema: list = field(default_factory=list)  # (name, type) of the training feature table
+    n_labelled: int = 0
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
@@ -76,16 +78,16 @@ class CreditModel:
     gbt: GBTClassificationModel
     encoding: CategoryEncoding
 
-    def model_input(self, df: DataFrame, training: bool = False) -> DataFrame:
+    def model_input(self, df: DataFrame, training: bool = False, keep: Sequence[str] = ()) -> DataFrame:
         """Key (and label if present) plus the filled, encoded feature columns, in training order.
 
-        ``training`` rows are encoded from the labels of earlier rows only.
+        ``training`` rows are encoded from the labels of earlier rows only.  Columns to ``keep`` pass through.
         """
         r = self.roles
         missing = [c for c in r.features if c not in df.columns]
         if missing:
             raise ValueError(f"input lacks model features: {', '.join(missing)}")
-        head = [r.key] + ([r.label] if r.label in df.columns else [])
+        head = [r.key] + ([r.label] if r.label in df.columns else []) + [*keep]
         own = df.select(*head, *r.features)
         enc = self.encoding.ordered(own, r.key, r.label, r.seed) if training else self.encoding.transform(own)
         return enc.select(*head, *numeric_inputs(enc, r.features, r.fill))
@@ -93,11 +95,11 @@ class CreditModel:
     def assemble(self, inputs: DataFrame) -> DataFrame:
         return VectorAssembler(inputCols=list(self.roles.features), outputCol=FEATURES_VEC).transform(inputs)
 
-    def predict(self, df: DataFrame, prob_col: str = "p") -> DataFrame:
+    def predict(self, df: DataFrame, prob_col: str = "p", keep: Sequence[str] = ()) -> DataFrame:
         """Key (and label if present) with the probability of class 1; one map over the rows, no shuffle."""
         r = self.roles
-        scored = self.gbt.transform(self.assemble(self.model_input(df)))
-        head = [r.key] + ([r.label] if r.label in df.columns else [])
+        scored = self.gbt.transform(self.assemble(self.model_input(df, keep=keep)))
+        head = [r.key] + ([r.label] if r.label in df.columns else []) + [*keep]
         return scored.select(*head, vector_to_array("probability")[1].alias(prob_col))
 
     def save(self, path: str) -> str:
@@ -109,6 +111,8 @@ class CreditModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CreditModel":
+        """The model saved at ``path``, or the current one where several versions were published."""
+        path = versions.current(spark, path) or path
         roles = ModelRoles.from_json(spark.read.text(f"{path}/roles").first()[0])
         gbt = GBTClassificationModel.load(f"{path}/gbt")
         return cls(roles, gbt, CategoryEncoding.load(spark, f"{path}/encoding", roles.categoricals))
@@ -222,7 +226,8 @@ def prepare_inputs(
     split = spark.read.parquet(f"{work_dir}/split")
     train, valid = (split.where(F.col("is_valid") == side).drop("is_valid") for side in (False, True))
     counts = {r["is_valid"]: r["count"] for r in split.groupBy("is_valid").count().collect()}
-    roles = ModelRoles(key, label, feats, cats, seed=seed, table_schema=[(f.name, f.dataType.simpleString()) for f in rows.schema.fields])
+    roles = ModelRoles(key, label, feats, cats, seed=seed, table_schema=[(f.name, f.dataType.simpleString()) for f in rows.schema.fields],
+                       n_labelled=sum(counts.values()))
     shell = CreditModel(roles, None, CategoryEncoding.fit(train, cats, label, f"{work_dir}/levels"))
     stored = []
     for name, part, training in (("train", train, True), ("valid", valid, False)):

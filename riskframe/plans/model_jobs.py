@@ -29,6 +29,7 @@ from riskframe.operators import metrics
 from riskframe.operators.split import stratified_split
 from riskframe.plans.trees import read_ensemble
 from riskframe.session import checkpoint_root, scratch_path
+from riskframe.sources import versions
 from riskframe.sources.tables import TableReader, load_mode, load_tables, read_table
 
 _FITS: dict[str, tuple[FitResult, str]] = {}
@@ -137,7 +138,7 @@ def train_model(
     """
     load_mode(spark, folder, "train", read)
     fit, _ = get_fit(spark, folder, reuse=False, seed=seed, read=read)
-    fit.model.save(model_path)
+    versions.replace(spark, model_path, fit.model.save)
     auc, _ = validation_quality(fit)
     row = (fit.n_train, fit.n_valid, len(fit.model.roles.features), fit.best_round, auc)
     return spark.createDataFrame([row], "n_train bigint, n_valid bigint, n_features int, best_round int, valid_auc double")
@@ -208,15 +209,15 @@ def score_applications(
 ) -> DataFrame:
     """Score every application of ``folder`` with the saved model; write a headed two-column CSV folder.
 
-    Fails naming every missing input table.  The write replaces earlier output,
-    so a rerun after a stop leaves no partial files behind.
+    Fails naming every missing input table.  The scores become the current version at ``out_path`` (``sources.versions``)
+    once they are complete; a run that stops half-way leaves the earlier ones readable.
     """
     table = build_score_features(spark, folder, read)
     model = CreditModel.load(spark, model_path)
     features.check_schema_match(model.roles.table_schema, table)
     scored = model.predict(table, "TARGET").select(config.KEY, "TARGET")
-    scored.write.mode("overwrite").option("header", True).csv(out_path)
-    return spark.read.schema(f"{config.KEY} bigint, TARGET double").option("header", True).csv(out_path)
+    written = versions.replace(spark, out_path, scored.write.option("header", True).csv)
+    return spark.read.schema(f"{config.KEY} bigint, TARGET double").option("header", True).csv(written)
 
 
 def score_applications_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +303,7 @@ def tune(spark: SparkSession, folder: str, model_path: str, depths: Sequence[int
     pairs = sorted({(int(d), float(s)) for d in depths for s in steps})
     fits = side_by_side(fitted, pairs)
     best = max(range(len(pairs)), key=lambda i: (-1.0 if fits[i][1] is None else fits[i][1], -i))
-    fits[best][0].model.save(model_path)
+    versions.replace(spark, model_path, fits[best][0].model.save)
     rows = [(*pair, fit.best_round, auc, i == best) for i, (pair, (fit, auc)) in enumerate(zip(pairs, fits, strict=True))]
     return spark.createDataFrame(rows, "depth int, learning_rate double, best_round int, valid_auc double, is_best boolean")
 
