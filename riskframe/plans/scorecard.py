@@ -15,7 +15,7 @@ from riskframe.functions.columns import nan_to_null
 from riskframe.operators.metrics import auc_by_group
 from riskframe.operators.split import stratified_split
 from riskframe.plans.folder_jobs import build_train_features, write_table
-from riskframe.session import scratch_path
+from riskframe.session import checkpoint_root, scratch_path
 
 RANGES = 10
 PENALTY = 1e-3
@@ -33,7 +33,7 @@ def _cuts(train: DataFrame, numbers: list[str]) -> dict[str, list[float]]:
 def _range_of(column: str, cuts: list[float]) -> Column:
     """Index of the range that holds a number; missing numbers come last."""
     value = nan_to_null(F.col(column).cast("double"))
-    passed = sum((F.when(value >= c, 1).otherwise(0) for c in cuts), F.lit(0))
+    passed = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut <= value))
     return F.when(value.isNull(), len(cuts) + 1).otherwise(passed).cast("double")
 
 
@@ -55,6 +55,8 @@ def fit_scorecard(split: DataFrame, key: str = config.KEY, label: str = config.L
     # Adding 0 drops the level names, which may be empty, from the column's metadata.
     places = {c: (F.col(f"{c} index") + 0 if c in levels else _range_of(c, cuts[c])).alias(f"{c} place") for c in features}
     placed = indexer.transform(split).select(key, F.col(label).cast("double").alias("y"), "is_valid", *places.values())
+    checkpoint_root(split.sparkSession)
+    placed = placed.checkpoint()  # the learner and the counts read it again and again
     train = placed.where(~F.col("is_valid"))
     slots = [f"{c} slot" for c in features]
     encoder = OneHotEncoder(inputCols=[f"{c} place" for c in features], outputCols=slots, handleInvalid="keep").fit(train)
