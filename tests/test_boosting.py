@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.metrics import auc_by_group
 from riskframe.operators.split import stratified_folds, stratified_split
-from riskframe.plans import encode
+from riskframe.plans import boosting, encode
 from riskframe.plans.boosting import Boosting
 from riskframe.session import scratch_path
 
@@ -59,6 +59,14 @@ def test_trees_find_what_drives_defaults(rows):
     assert mean == pytest.approx(positive.mean(), abs=0.01)
 
 
+def test_the_work_of_a_round_does_not_grow_with_the_trees(rows, monkeypatch):
+    run, most = begin(rows), []
+    valued = Boosting._valued
+    monkeypatch.setattr(Boosting, "_valued", lambda self, kept, f, c, recent: most.append(len(recent)) or valued(self, kept, f, c, recent))
+    run.grow(rows, "id", "y", 45)
+    assert len(most) == 45 and max(most) < boosting.KEPT
+
+
 def test_no_rows_can_not_train(rows):
     with pytest.raises(ValueError, match="no labelled rows"):
         begin(rows.where("id < 0"))
