@@ -59,6 +59,19 @@ def test_trees_find_what_drives_defaults(rows):
     assert mean == pytest.approx(positive.mean(), abs=0.01)
 
 
+def test_auc_of_every_round_equals_the_exact_metric(spark, rows, monkeypatch):
+    run = begin(rows)
+    run.grow(rows, "id", "y", 25)
+    local = rows.toPandas()
+    margins = run.ensemble().margins(local[["a", "b", "label"]].to_numpy())
+    long = [(i + 1, float(m), int(y)) for i in range(25) for m, y in zip(margins[:, i], local["y"])]
+    exact = {r["g"]: r["auc"] for r in auc_by_group(spark.createDataFrame(long, "g int, m double, y int"), "g", "m", "y").collect()}
+    assert run.round_auc(rows, "id", "y") == exact
+    monkeypatch.setattr(boosting, "RANGE", 400)
+    assert run.round_auc(rows, "id", "y", 21) == {i: exact[i] for i in range(21, 26)}
+    assert run.round_auc(rows.where("y = 0"), "id", "y", 25) == {25: None}
+
+
 def test_the_work_of_a_round_does_not_grow_with_the_trees(rows, monkeypatch):
     run, most = begin(rows), []
     valued = Boosting._valued
