@@ -288,3 +288,15 @@ def test_selection_report_agrees_with_each_rule(spark):
     assert report["copy"].drop_reason == "redundancy" and report["copy"].partner == "x"
     assert report["sparse"].drop_reason == "missing" and report["flat"].drop_reason == "target"
     assert report["t"].corr is None and report["x"].keep
+
+
+def test_binned_auc_counts_bins_within_tasks(spark):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("cast(id % 3 = 0 as int) y", "if(id % 7 = 0, null, cast(id as double)) a", "double('NaN') b")
+    edges = {"a": np.arange(0.0, 20_000, 400)}
+    counts = rows.selectExpr("cast(y as long) y", "a `0`", "nullif(b, double('NaN')) `1`").mapInArrow(
+        metrics._bin_counts(["a", "b"], edges), "column_name string, bin double, pos long, neg long"
+    ).collect()
+    assert len(counts) <= 2 * 51
+    assert sum(r.pos + r.neg for r in counts) == rows.where("a is not null").count()
+    got = {r.column_name: (r.n, r.auc) for r in metrics.binned_auc(rows, ["a", "b"], "y", bins=64).collect()}
+    assert got["b"] == (0, None) and got["a"][0] == 17_142
