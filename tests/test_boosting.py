@@ -80,6 +80,28 @@ def test_the_work_of_a_round_does_not_grow_with_the_trees(rows, monkeypatch):
     assert len(most) == 45 and max(most) < boosting.KEPT
 
 
+def test_blocks_of_trees_get_the_leaf_values_of_all_rows_in_few_jobs(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "SAMPLE", 1500)
+    passes, settled = [], Boosting._settled
+    monkeypatch.setattr(Boosting, "_settled", lambda self, kept, block: passes.append(len(block)) or settled(self, kept, block))
+    whole, stopped = begin(rows), begin(rows)
+    whole.grow(rows, "id", "y", 60)
+    assert len(passes) == boosting.PASSES * 60 / boosting.KEPT
+    stopped.grow(rows, "id", "y", 23)
+    assert same(stopped, Boosting(**whole.__dict__ | {"trees": whole.trees[:23]}))
+    stopped.grow(rows.coalesce(1), "id", "y", 60)
+    assert same(whole, stopped)
+    local = rows.toPandas()
+    bins = np.stack([np.searchsorted(b, local[c]) for b, c in zip(whole.borders, whole.features)])
+    margin, label = np.full(len(local), whole.start), local["y"].to_numpy()
+    for tree in whole.trees:
+        leaf, p = tree.leaf(bins), 1 / (1 + np.exp(-margin))
+        step = -whole.rate * np.bincount(leaf, p - label, 8) / (np.bincount(leaf, p * (1 - p), 8) + boosting.SMOOTHING)
+        assert np.array_equal(tree.rows, np.bincount(leaf, minlength=8))
+        assert tree.values == pytest.approx(step, abs=1e-3)
+        margin = margin + tree.values[leaf]
+
+
 def test_no_rows_can_not_train(rows):
     with pytest.raises(ValueError, match="no labelled rows"):
         begin(rows.where("id < 0"))
