@@ -102,6 +102,31 @@ def test_blocks_of_trees_get_the_leaf_values_of_all_rows_in_few_jobs(spark, rows
         margin = margin + tree.values[leaf]
 
 
+def test_one_pass_sums_slopes_and_curves_exactly(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, [[40], [64], [2], [3]], (4, 50_000)).astype(np.uint8)
+    slope, curve = boosting._slopes(rng.normal(size=50_000), (bins[1] > 30).astype(int))
+    weight, factor, unit = boosting._packed(slope, curve)
+    assert weight.cumsum()[-1] == np.rint(slope / unit).sum() * factor + np.rint(curve / unit).sum()
+    assert np.abs(weight).sum() < 2**53 and unit < boosting.UNIT / 1000
+
+    passes, sums = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, w=None, minlength=0: passes.append(minlength > 64) or sums(x, w, minlength))
+    features, cuts = boosting._splits(bins, boosting._paired(bins), slope, curve, 2)
+    assert sum(passes) == 2 * len(boosting._paired(bins))  # one for each pair of columns and level
+    monkeypatch.undo()
+
+    def gain(leaf: np.ndarray) -> float:
+        slopes, curves = (np.bincount(leaf, w) for w in (slope, curve))
+        return (slopes**2 / (curves + boosting.SMOOTHING * boosting.UNIT)).sum()
+
+    leaf = np.zeros(50_000, dtype=int)
+    for feature, cut in zip(features, cuts, strict=True):
+        best = max(gain(2 * leaf + (own > c)) for own in bins for c in range(own.max()))
+        leaf = 2 * leaf + (bins[feature] > cut)
+        assert gain(leaf) == pytest.approx(best, rel=1e-6)
+
+
 def test_no_rows_can_not_train(rows):
     with pytest.raises(ValueError, match="no labelled rows"):
         begin(rows.where("id < 0"))
