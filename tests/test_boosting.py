@@ -80,6 +80,13 @@ def test_the_work_of_a_round_does_not_grow_with_the_trees(rows, monkeypatch):
     assert len(most) == 45 and max(most) < boosting.KEPT
 
 
+def test_splits_are_searched_on_features_that_lie_side_by_side_in_memory(rows, monkeypatch):
+    run, found, splits = begin(rows), [], boosting._splits
+    monkeypatch.setattr(boosting, "_splits", lambda bins, *more: found.append(bins.flags.c_contiguous) or splits(bins, *more))
+    run.grow(rows, "id", "y", 3)
+    assert found == [True] * 3
+
+
 def test_blocks_of_trees_get_the_leaf_values_of_all_rows_in_few_jobs(spark, rows, monkeypatch):
     monkeypatch.setattr(boosting, "SAMPLE", 1500)
     passes, settled = [], Boosting._settled
